@@ -17,6 +17,11 @@ def _month_day(df: DataFrame, date: str, prefix: str) -> DataFrame:
     return df.withColumns({f"{prefix}_m": F.month(date), f"{prefix}_d": F.dayofmonth(date)})
 
 
+def _day_in(year: int, m, d):
+    """The date with month ``m`` and day ``d`` in ``year``; NULL when it does not exist."""
+    return F.try_to_date(F.format_string("%04d-%02d-%02d", F.lit(year), m, d), "yyyy-MM-dd")
+
+
 def align_calendar(
     current: DataFrame,
     baseline: DataFrame,
@@ -44,7 +49,7 @@ def align_calendar(
     m = F.coalesce(F.col("_c_m"), F.col("_b_m"))
     d = F.coalesce(F.col("_c_d"), F.col("_b_d"))
     return j.select(
-        F.coalesce(F.col(current_date), F.make_date(F.lit(year), m, d)).alias("date"),
+        F.coalesce(F.col(current_date), _day_in(year, m, d)).alias("date"),
         F.col(current_value).alias("current"),
         F.col("_baseline").alias("baseline"),
         *[F.col(x) for x in carry],
