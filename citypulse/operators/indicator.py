@@ -63,9 +63,10 @@ def prepare_indicator(cases: DataFrame, period: Period, seed=DEFAULT_SEED) -> Da
 def with_indicator(series: DataFrame, indicator: DataFrame, on: str = "date", value: str = "positive") -> DataFrame:
     """Inner join of a daily series to the indicator's cumulative value on date.
 
-    The indicator is bounded to a period, so it holds at most one row per day of
-    that period; it is broadcast and the series is never shuffled for the join.
-    Days without an indicator row are dropped.
+    The indicator is bounded to a period (one row per day of it), so Spark's
+    size check broadcasts it and the series is not shuffled for the join; a
+    side over ``spark.sql.autoBroadcastJoinThreshold`` would take a shuffle join
+    instead.  Days without an indicator row are dropped.
     """
     ind = indicator.select(F.col("date").alias(on), F.col(value))
-    return series.join(F.broadcast(ind), on, "inner")
+    return series.join(ind, on, "inner")
