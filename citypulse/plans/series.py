@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,17 +127,22 @@ def _any(conds):
 # Each returns (date, count[, mean]) with one row per day that has data.
 
 
-def taxi_daily(yellow: DataFrame, period: Period) -> DataFrame:
-    trips = taxi_pickups(yellow, [period])
+def _periods(period: Period | Sequence[Period]) -> list[Period]:
+    return [period] if isinstance(period, Period) else list(period)
+
+
+def taxi_daily(yellow: DataFrame, period: Period | Sequence[Period]) -> DataFrame:
+    trips = taxi_pickups(yellow, _periods(period))
     return daily_count_mean(trips, "pickup_date", "passenger_count").withColumnRenamed("pickup_date", "date")
 
 
-def hire_daily(fhv: DataFrame, period: Period) -> DataFrame:
-    return daily_count(hire_pickups(fhv, [period]), "pickup_date").withColumnRenamed("pickup_date", "date")
+def hire_daily(fhv: DataFrame, period: Period | Sequence[Period]) -> DataFrame:
+    f = fhv.select("pickup_datetime")
+    return daily_count(hire_pickups(f, _periods(period)), "pickup_date").withColumnRenamed("pickup_date", "date")
 
 
-def flights_daily(flights: DataFrame, period: Period, hubs: Sequence[str] = NYC_HUBS) -> DataFrame:
-    f = flight_days(flights.select("day", "origin", "destination"), [period])
+def flights_daily(flights: DataFrame, period: Period | Sequence[Period], hubs: Sequence[str] = NYC_HUBS) -> DataFrame:
+    f = flight_days(flights.select("day", "origin", "destination"), _periods(period))
     return daily_count(f.where(touches(["origin", "destination"], hubs)), "flight_date").withColumnRenamed(
         "flight_date", "date"
     )
@@ -145,19 +150,19 @@ def flights_daily(flights: DataFrame, period: Period, hubs: Sequence[str] = NYC_
 
 def ridership_daily(
     readings: DataFrame,
-    period: Period,
+    period: Period | Sequence[Period],
     value: str = "entries",
     low: int = PLAUSIBLE_LOW,
     high: int = PLAUSIBLE_HIGH,
 ) -> DataFrame:
     """Sum of plausible counter increments per reading date; the window runs before any filter."""
     d = reading_deltas(readings, value)
-    kept = plausible(d.where(period.contains("reading_date")), "delta", low, high)
+    kept = plausible(d.where(_any([p.contains("reading_date") for p in _periods(period)])), "delta", low, high)
     return daily_sum(kept, "reading_date", "delta").withColumnRenamed("reading_date", "date")
 
 
-def mode_daily(spark: SparkSession, tables: str, mode: str, period: Period) -> DataFrame:
-    """(date, count) of one mode in one period, before any case join."""
+def mode_daily(spark: SparkSession, tables: str, mode: str, period: Period | Sequence[Period]) -> DataFrame:
+    """(date, count) of one mode in one or more periods (one scan), before any case join."""
     if mode == "taxi":
         return taxi_daily(read_table(spark, tables, "yellow_trips"), period).select("date", "count")
     if mode == "fhv":
@@ -290,3 +295,27 @@ def ridership_daily_baseline(spark: SparkSession, tables: str, output: str | Non
 def ridership_daily_with_cases(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Daily turnstile entries, March to October 2020, next to cumulative cases."""
     return save_series(spark, SERIES_BUILDERS["mta_2020"](spark, tables), "mta_2020", output)
+
+
+def all_modes_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """(mode, date, count) of every mode over its baseline and current periods.
+
+    Each mode's table is scanned once for both years; turnstile increments are
+    computed once over the whole history.
+    """
+    parts = [
+        mode_daily(spark, tables, m, MODE_PERIODS[m]).select(F.lit(m).alias("mode"), "date", "count") for m in MODES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def in_mode_period(which: int) -> Column:
+    """True when ``date`` lies in the row's mode's baseline (0) or current (1) period."""
+    cond = None
+    for m in MODES:
+        c = (F.col("mode") == m) & MODE_PERIODS[m][which].contains("date")
+        cond = c if cond is None else cond | c
+    return cond
