@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from importlib import resources
 
-_FRAGMENTS = ("cases_indicator",)
+# Shared fragments, expanded in this order (later ones may use earlier ones).
+_FRAGMENTS = ("flights_pair", "subway_2020", "cases_indicator", "cases_parsed", "taxi_days", "fhv_days", "flight_days", "turnstile_deltas")
 
 
 def _read(name: str) -> str:

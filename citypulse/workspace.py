@@ -61,9 +61,14 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+# Part of every resumable folder's name; changed whenever the layout of what
+# those folders hold changes, so a new layout never resumes from an old one.
+STORE_LAYOUT = "3"
+
+
 def stable_dir(spark: SparkSession, job: str, key: str) -> str:
     """A folder that stays the same across runs of one job over one input, for resuming."""
-    digest = uuid.uuid5(uuid.NAMESPACE_URL, key).hex[:16]
+    digest = uuid.uuid5(uuid.NAMESPACE_URL, f"{STORE_LAYOUT}:{key}").hex[:16]
     return f"{output_root(spark)}/{job}/{digest}"
 
 
