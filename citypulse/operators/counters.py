@@ -45,25 +45,54 @@ def counter_deltas(
         return readings.withColumn(out, F.col(value) - F.lag(value).over(w))
 
     b = "_bucket"
-    r = readings.withColumn(b, F.date_trunc(bucket, F.col(order)))
+    present = F.col(order).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    r = readings.where(present).withColumn(b, F.date_trunc(bucket, F.col(order)))
     w = Window.partitionBy(*keys, b).orderBy(order, value)
     r = r.withColumn("_prev", F.lag(value).over(w))
 
-    ends = r.groupBy(*keys, b).agg(F.max(F.struct(F.col(order), F.col(value))).alias("_last"))
+    # The last reading of each (device, bucket) in (time, value) order, from a
+    # hash aggregate that combines map-side: no second shuffle of raw rows.
+    micros = _wall_clock_micros(F.col(order))
+    ends = r.groupBy(*keys, b).agg(F.max(_order_key(micros, F.col(value))).alias("_k"), F.max(micros).alias("_m"))
+    last = (F.col("_k") - F.col("_m").cast(_KEY) * _shift() - _offset()).cast("bigint")
+    # One row per device and bucket, so the window per device is small.
     wb = Window.partitionBy(*keys).orderBy(b)
-    edges = ends.select(
-        *[F.col(k).alias(f"_e_{k}") for k in keys],
-        F.col(b).alias("_e_bucket"),
-        F.lag(F.col("_last")[value]).over(wb).alias("_edge"),
-    )
-    cond = [r[k].eqNullSafe(edges[f"_e_{k}"]) for k in keys] + [r[b].eqNullSafe(edges["_e_bucket"])]
-    joined = r.join(edges, cond, "left")
+    edges = ends.select(*keys, b, F.lag(last).over(wb).alias("_edge"))
+    # Device keys and buckets are never NULL here, so a plain equi-join on the
+    # window's own partitioning keys lets the readings keep their partitioning.
+    joined = r.join(edges, [*keys, b], "left")
     return joined.select(
         *[F.col(c) for c in readings.columns],
         (F.col(value) - F.coalesce(F.col("_prev"), F.col("_edge"))).alias(out),
     )
 
 
+_KEY = "decimal(38,0)"
+
+
+def _shift():
+    return F.lit(str(10**20)).cast(_KEY)
+
+
+def _offset():
+    return F.lit(str(2**63)).cast(_KEY)
+
+
+def _wall_clock_micros(ts) -> "F.Column":
+    """Microseconds of a wall-clock time since 1970-01-01 00:00, with no time zone involved."""
+    day = F.unix_date(F.to_date(ts)).cast("bigint") * 86_400_000_000
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * 1_000_000
+    seconds = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    return day + clock + seconds
+
+
+def _order_key(micros, value) -> "F.Column":
+    """One decimal whose order is (time, value) order: micros * 10^20 + (value + 2^63)."""
+    return micros.cast(_KEY) * _shift() + (value.cast(_KEY) + _offset())
+
+
 def plausible(df: DataFrame, col: str = "delta", low: int = 0, high: int = 6000) -> DataFrame:
     """Rows with ``low < col < high``; NULL and out-of-range values are dropped, not clamped."""
     return df.where((F.col(col) > low) & (F.col(col) < high))
