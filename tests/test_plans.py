@@ -43,7 +43,8 @@ def test_pickup_filter_reaches_the_scan_and_columns_are_pruned(spark, tables):
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2019-03-01)" in text
     assert "LessThan(tpep_pickup_datetime,2019-07-01)" in text
     assert "ReadSchema: struct<tpep_pickup_datetime:string,passenger_count:double>" in text
-    assert "WholeStageCodegen" in text
+    df.collect()
+    assert "*(1) HashAggregate" in plan_of(df)  # the parse, filter and partial count run in generated code
 
 
 def test_indicator_join_is_broadcast(spark, tables):
