@@ -10,7 +10,9 @@ from __future__ import annotations
 from importlib import resources
 
 # Shared fragments, expanded in this order (later ones may use earlier ones).
-_FRAGMENTS = ("flights_pair", "subway_2020", "cases_indicator", "cases_parsed", "taxi_days", "fhv_days", "flight_days", "turnstile_deltas")
+_FRAGMENTS = (
+    "flights_pair", "taxi_pair", "subway_2020", "mode_cases", "mode_days", "cases_indicator", "cases_parsed", "taxi_days", "fhv_days", "flight_days", "turnstile_deltas",
+)
 
 
 def _read(name: str) -> str:
