@@ -44,14 +44,16 @@ class CounterLoader:
     ):
         self.spark = spark
         self.store = ChangeStore(spark, folder, CHANGE_SCHEMA, ["date"])
-        self.store.changes_subdir = "rows/kind=change"
+        self.store.changes_subdir = "rows"
+        self.store.changes_filter = F.col("kind") == "change"
         self.value, self.horizon_days, self.low, self.high = value, horizon_days, low, high
 
     def state(self) -> DataFrame:
         applied = self.store.applied()
         if not applied:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{list(applied.values())[-1]}/rows/kind=state")
+        rows = self.spark.read.schema(f"kind string, {STATE_SCHEMA}").parquet(f"{list(applied.values())[-1]}/rows")
+        return rows.where(F.col("kind") == "state").drop("kind")
 
     def _is_kept(self, c):
         return (c > self.low) & (c < self.high)
@@ -101,7 +103,7 @@ class CounterLoader:
             retained.select(F.lit("state").alias("kind"), *DEVICE_KEY, "reading_date", "reading_time", "value"),
             allowMissingColumns=True,
         )
-        rows.write.partitionBy("kind").parquet(f"{path}/rows")
+        rows.write.parquet(f"{path}/rows")
         self.store.commit(load_id, path)
         return True
 

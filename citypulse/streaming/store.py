@@ -65,12 +65,16 @@ class ChangeStore:
         self.applied()[str(batch_id)] = path
 
     changes_subdir = "changes"
+    changes_filter = None
 
     def changes(self) -> DataFrame:
         paths = [f"{p}/{self.changes_subdir}" for p in self.applied().values()]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        if self.changes_filter is None:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        wide = T.StructType([T.StructField("kind", T.StringType())] + self.schema.fields)
+        return self.spark.read.schema(wide).parquet(*paths).where(self.changes_filter).drop("kind")
 
     def current(self) -> DataFrame:
         """The table: one row per key with the sum of each value over all applied batches."""

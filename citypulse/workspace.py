@@ -63,7 +63,7 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 # Part of every resumable folder's name; changed whenever the layout of what
 # those folders hold changes, so a new layout never resumes from an old one.
-STORE_LAYOUT = "3"
+STORE_LAYOUT = "4"
 
 
 def stable_dir(spark: SparkSession, job: str, key: str) -> str:
@@ -101,7 +101,7 @@ def completed(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def record_done(spark: SparkSession, folder: str, item: str, path: str) -> None:
     """Append one manifest row; each append is its own committed file."""
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(item, path, now)], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{folder}/_manifest"
+    row = spark.range(1).select(
+        F.lit(item).alias("item"), F.lit(path).alias("path"), F.current_timestamp().alias("done_at")
     )
+    row.write.mode("append").parquet(f"{folder}/_manifest")
