@@ -138,7 +138,10 @@ def taxi_hourly_profile(spark: SparkSession, tables: str) -> DataFrame:
     text = F.col("tpep_pickup_datetime")
     periods = [TRIPS_BASELINE, TRIPS_CURRENT]
     pre = y.where(text_date_prefilter(text, periods[0]) | text_date_prefilter(text, periods[1]))
-    ts = pre.select(parse_pickup_time(text).alias("ts")).select(F.to_date("ts").alias("d"), F.hour("ts").alias("hour"))
+    # The hour is read from the text itself, so no session time zone can move it.
+    ts = pre.select(
+        F.to_date(parse_pickup_time(text)).alias("d"), F.substring(text, 12, 2).cast("int").alias("hour")
+    )
     kept = ts.where(periods[0].contains("d") | periods[1].contains("d"))
     per_day_hour = kept.groupBy("d", "hour").agg(F.count(F.lit(1)).alias("n"))
     ym = per_day_hour.select(F.year("d").alias("year"), F.month("d").alias("month"), "d", "hour", "n")

@@ -163,3 +163,26 @@ def test_weekday_profile(spark):
     assert got == [("March", "Mon", 7.0), ("March", "Sun", 15.0), ("April", "Mon", None), ("November", "Tue", 4.0)]
     totals = {(r[0], r[1]): (r[2], r[3]) for r in weekday_totals(s).collect()}
     assert totals[(3, 6)] == (30, 2) and totals[(4, 0)] == (None, 0)
+
+
+def test_hourly_profile_keeps_wall_clock_hours_in_any_zone(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from citypulse.plans.breakdowns import taxi_hourly_profile
+    from citypulse.sources.tables import RAW_SCHEMAS
+
+    # Made-up trips; one pickup falls in the hour a New York clock skips.
+    texts = ["2019-03-10 02:30:00", "2019-03-10 03:15:00", "2020-04-01 23:59:59"]
+    cols = {}
+    for name, dtype in RAW_SCHEMAS["yellow_trips"]:
+        kind = {"string": pa.string(), "int": pa.int32(), "double": pa.float64()}[dtype.simpleString()]
+        cols[name] = pa.array(texts if name == "tpep_pickup_datetime" else [None] * 3, type=kind)
+    pq.write_table(pa.table(cols), tmp_path / "yellow_trips.parquet")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = sorted((r["year"], r["month"], r["hour"], r["trips"]) for r in taxi_hourly_profile(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [(2019, 3, 2, 1), (2019, 3, 3, 1), (2020, 4, 23, 1)]
