@@ -41,18 +41,20 @@ class CounterLoader:
         horizon_days: int = 35,
         low: int = PLAUSIBLE_LOW,
         high: int = PLAUSIBLE_HIGH,
+        compact_every: int = 50,
     ):
         self.spark = spark
         self.store = ChangeStore(spark, folder, CHANGE_SCHEMA, ["date"])
         self.store.changes_subdir = "rows"
         self.store.changes_filter = F.col("kind") == "change"
         self.value, self.horizon_days, self.low, self.high = value, horizon_days, low, high
+        self.compact_every = compact_every
 
     def state(self) -> DataFrame:
-        applied = self.store.applied()
-        if not applied:
+        loads = [p for k, p in self.store.applied().items() if not k.startswith(ChangeStore.SNAPSHOT)]
+        if not loads:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        rows = self.spark.read.schema(f"kind string, {STATE_SCHEMA}").parquet(f"{list(applied.values())[-1]}/rows")
+        rows = self.spark.read.schema(f"kind string, {STATE_SCHEMA}").parquet(f"{loads[-1]}/rows")
         return rows.where(F.col("kind") == "state").drop("kind")
 
     def _is_kept(self, c):
@@ -105,6 +107,8 @@ class CounterLoader:
         )
         rows.write.parquet(f"{path}/rows")
         self.store.commit(load_id, path)
+        if self.store.batches_since_snapshot() >= self.compact_every:
+            self.store.compact()
         return True
 
     def daily(self) -> DataFrame:

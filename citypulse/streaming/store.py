@@ -66,9 +66,16 @@ class ChangeStore:
 
     changes_subdir = "changes"
     changes_filter = None
+    SNAPSHOT = "snapshot:"
+
+    def _live_paths(self) -> list[str]:
+        """The latest snapshot (if any) and every batch recorded after it."""
+        items = list(self.applied().items())
+        start = max((i for i, (k, _) in enumerate(items) if k.startswith(self.SNAPSHOT)), default=0)
+        return [p for _, p in items[start:]]
 
     def changes(self) -> DataFrame:
-        paths = [f"{p}/{self.changes_subdir}" for p in self.applied().values()]
+        paths = [f"{p}/{self.changes_subdir}" for p in self._live_paths()]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         if self.changes_filter is None:
@@ -76,6 +83,25 @@ class ChangeStore:
         wide = T.StructType([T.StructField("kind", T.StringType())] + self.schema.fields)
         return self.spark.read.schema(wide).parquet(*paths).where(self.changes_filter).drop("kind")
 
+    def batches_since_snapshot(self) -> int:
+        return len(self._live_paths())
+
+    def compact(self) -> str:
+        """Record the current sums as a snapshot; later reads start from it.
+
+        Earlier batch folders stay where they are (nothing is deleted) but are
+        no longer read, so reading costs one folder per batch since the last
+        snapshot rather than one per batch ever applied.
+        """
+        snap = self.current()
+        if self.changes_filter is not None:
+            snap = snap.select(F.lit("change").alias("kind"), *self.keys, *self.values)
+        batch_id = f"{self.SNAPSHOT}{uuid.uuid4().hex[:12]}"
+        path = self.new_batch_dir(batch_id.replace(":", "-"))
+        snap.write.mode("errorifexists").parquet(f"{path}/{self.changes_subdir}")
+        self.commit(batch_id, path)
+        return path
+
     def current(self) -> DataFrame:
         """The table: one row per key with the sum of each value over all applied batches."""
         return self.changes().groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])

@@ -20,9 +20,16 @@ from citypulse.streaming.store import ChangeStore
 from citypulse.workspace import stable_dir
 
 
+# A store is compacted once this many micro-batches have been added since its
+# last snapshot, so reading it stays cheap however long the stream runs.
+COMPACT_EVERY = 50
+
+
 def _run(spark: SparkSession, stream: DataFrame, folder: str, store: ChangeStore, reduce) -> None:
     def each(batch: DataFrame, epoch: int) -> None:
         store.add(f"epoch-{epoch}", reduce(batch))
+        if store.batches_since_snapshot() >= COMPACT_EVERY:
+            store.compact()
 
     q = (
         stream.writeStream.foreachBatch(each)

@@ -128,3 +128,33 @@ def test_keyed_table_merge_is_idempotent(spark, tables, tmp_path):
     )
     assert_same_rows(rows_of(upsert.store_series(reopened)), rows_of(whole))
     assert isinstance(reopened, KeyedTable)
+
+
+def test_compaction_keeps_sums_and_skips_applied_batches(spark, tmp_path):
+    from citypulse.streaming.store import ChangeStore
+
+    schema = "k int, n bigint"
+    store = ChangeStore(spark, str(tmp_path / "s"), schema, ["k"])
+    for i in range(5):
+        store.add(f"b{i}", spark.createDataFrame([(i % 2, i), (7, 1)], schema))
+    store.compact()
+    assert store.batches_since_snapshot() == 1
+    store.add("b5", spark.createDataFrame([(0, 100)], schema))
+    assert not store.add("b2", spark.createDataFrame([(0, 1000)], schema))
+    want = {0: 0 + 2 + 4 + 100, 1: 1 + 3, 7: 5}
+    assert {r["k"]: r["n"] for r in store.current().collect()} == want
+    reopened = ChangeStore(spark, str(tmp_path / "s"), schema, ["k"])
+    assert {r["k"]: r["n"] for r in reopened.current().collect()} == want
+
+
+def test_counter_loader_compacts_without_losing_state(spark, tables, tmp_path):
+    from citypulse.sources.tables import read_table
+
+    r = read_table(spark, tables, "turnstile_readings").withColumn("_pos", F.col("_metadata.row_index"))
+    n = r.count()
+    loader = CounterLoader(spark, str(tmp_path / "store"), compact_every=3)
+    step = n // 7 + 1
+    for i in range(7):
+        loader.apply(f"part-{i}", r.where((F.col("_pos") >= i * step) & (F.col("_pos") < (i + 1) * step)).drop("_pos"))
+    assert any(k.startswith("snapshot:") for k in loader.store.applied())
+    assert_same_rows(rows_of(loader.daily()), rows_of(batch_ridership(spark, tables)))
