@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citypulse.functions.dates import Period, parse_mdy_date, parse_pickup_time, text_date_prefilter
 from citypulse.operators.counters import plausible
-from citypulse.operators.events import NYC_HUBS, clean_code
+from citypulse.operators.events import NYC_HUBS, clean_code, touches
 from citypulse.plans.series import (
     LONG_BASELINE,
     LONG_CURRENT,
@@ -203,3 +203,43 @@ def ridership_vs_reported(spark: SparkSession, tables: str) -> DataFrame:
         "date", "computed", "reported",
         F.when(F.col("reported") != 0, F.try_divide(F.col("computed").cast("double"), F.col("reported"))).alias("ratio"),
     )
+
+
+def hub_share_of_traffic(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day of March to October 2019 and 2020: all tracked flights, those touching a hub, and the share.
+
+    Separates a collapse at the three hubs from a general loss of air traffic:
+    a falling share means the hubs lost more than the tracked traffic as a
+    whole.  One scan and one partially aggregated group per day.
+    """
+    f = flight_days(read_table(spark, tables, "flight_list").select("day", "origin", "destination"), [LONG_BASELINE, LONG_CURRENT])
+    g = f.groupBy(F.col("flight_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(touches(["origin", "destination"], NYC_HUBS)).alias("hub_flights"),
+    )
+    return g.withColumn("share", F.col("hub_flights") / F.col("flights"))
+
+
+def station_recovery_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """Per station, March to October 2020 entries as a share of March to October 2019, ranked.
+
+    Rank 1 is the station that kept the largest share of its 2019 entries;
+    stations without 2019 entries have no share and rank last.  Deltas are
+    summed per station before ranking, so the ranking step sees one row per
+    station, a set bounded by the size of the subway system, not by the
+    number of readings.
+    """
+    d = reading_deltas(read_table(spark, tables, "turnstile_readings"), "entries", ["station"])
+    in_periods = LONG_BASELINE.contains("reading_date") | LONG_CURRENT.contains("reading_date")
+    kept = plausible(d.where(in_periods), "delta", PLAUSIBLE_LOW, PLAUSIBLE_HIGH)
+    per_station = kept.groupBy("station").agg(
+        F.sum(F.when(LONG_BASELINE.contains("reading_date"), F.col("delta")).otherwise(0)).alias("entries2019"),
+        F.sum(F.when(LONG_CURRENT.contains("reading_date"), F.col("delta")).otherwise(0)).alias("entries2020"),
+    )
+    shared = per_station.withColumn(
+        "share", F.when(F.col("entries2019") > 0, F.col("entries2020") / F.col("entries2019"))
+    )
+    w = Window.orderBy(F.desc_nulls_last("share"), "station")
+    return shared.select(
+        F.row_number().over(w).alias("rank"), "station", "entries2019", "entries2020", "share"
+    )

@@ -106,3 +106,29 @@ def test_seasonal_adjustment_recomposes(spark, tables):
         by_year.setdefault(r["date"].year, {})[r["date"].weekday()] = r["weekday_factor"]
     for factors in by_year.values():
         assert math.isclose(sum(factors.values()) / len(factors), 1.0, rel_tol=1e-9)
+
+
+def test_trip_profile_counts_exact_and_quantile_ranks_close(spark, tables):
+    y = read_table(spark, tables, "yellow_trips").select(
+        F.to_date(F.try_to_timestamp("tpep_pickup_datetime", F.lit("yyyy-MM-dd HH:mm:ss"))).alias("d"),
+        "trip_distance",
+        "fare_amount",
+    )
+    in_periods = F.col("d").between("2019-03-01", "2019-06-30") | F.col("d").between("2020-03-01", "2020-06-30")
+    values = {}
+    for r in y.where(in_periods).collect():
+        values.setdefault(r["d"], []).append((r["trip_distance"], r["fare_amount"]))
+    rows = estimates.taxi_trip_distance_profile(spark, tables).collect()
+    assert {r["date"] for r in rows} == set(values)
+    for row in rows:
+        pairs = values[row["date"]]
+        n = len(pairs)
+        assert row["trips"] == n
+        for i, measure in enumerate(["distance", "fare"]):
+            xs = sorted(p[i] for p in pairs)
+            for q, name in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+                v = row[f"{measure}_{name}"]
+                assert v in xs
+                lo = sum(x < v for x in xs)
+                hi = sum(x <= v for x in xs)
+                assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1

@@ -30,6 +30,11 @@ EXPECTED = {
     estimates.counter_delta_quantiles_approx: ["year", "month", "n", "p50", "p99", "p999"],
     estimates.taxi_daily_count_sampled: ["pickup_date", "trips_est"],
     breakdowns.taxi_daily_by_borough: ["pickup_date", "borough", "trips"],
+    breakdowns.hub_share_of_traffic: ["date", "flights", "hub_flights", "share"],
+    breakdowns.station_recovery_ranking: ["rank", "station", "entries2019", "entries2020", "share"],
+    estimates.taxi_trip_distance_profile: [
+        "date", "trips", "distance_p50", "distance_p90", "distance_p99", "fare_p50", "fare_p90", "fare_p99"
+    ],
     records.cases_prepared: ["date", "positive", "positive_increase"],
     series.ridership_daily_with_cases: ["date2020", "count2020", "positive"],
 }
