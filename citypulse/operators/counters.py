@@ -11,6 +11,7 @@ it, and a rejected reading still serves as its successor's predecessor.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -26,6 +27,7 @@ def counter_deltas(
     value: str = "entries",
     out: str = "delta",
     bucket: str | None = "month",
+    spans: Sequence[tuple[_dt.date, _dt.date]] | None = None,
 ) -> DataFrame:
     """Each reading minus the same device's previous reading; NULL for its first.
 
@@ -38,28 +40,41 @@ def counter_deltas(
     takes its predecessor from the last reading of the device's previous
     non-empty bucket, found from a small per-(device, bucket) aggregate.  With
     ``bucket=None`` it is one window per device.
+
+    ``spans`` (closed date ranges) limits the output to readings in buckets that
+    overlap one of them.  Whole buckets are kept and predecessors still come
+    from the whole history, so every returned increment is exact, while only
+    the kept buckets' readings are shuffled and sorted for the window.
     """
     keys = list(keys)
     if bucket is None:
         w = Window.partitionBy(*keys).orderBy(order, value)
-        return readings.withColumn(out, F.col(value) - F.lag(value).over(w))
+        whole = readings.withColumn(out, F.col(value) - F.lag(value).over(w))
+        if spans:
+            return whole.where(_any([F.to_date(order).between(F.lit(a), F.lit(z)) for a, z in spans]))
+        return whole
 
     b = "_bucket"
     present = F.col(order).isNotNull()
     for k in keys:
         present = present & F.col(k).isNotNull()
-    r = readings.where(present).withColumn(b, F.date_trunc(bucket, F.col(order)))
+    history = readings.where(present).withColumn(b, F.date_trunc(bucket, F.col(order)))
+    r = history
+    if spans:
+        r = history.where(_any([_bucket_overlaps(b, bucket, a, z) for a, z in spans]))
     w = Window.partitionBy(*keys, b).orderBy(order, value)
     r = r.withColumn("_prev", F.lag(value).over(w))
 
     # The last reading of each (device, bucket) in (time, value) order, from a
     # hash aggregate that combines map-side: no second shuffle of raw rows.
     micros = _wall_clock_micros(F.col(order))
-    ends = r.groupBy(*keys, b).agg(F.max(_order_key(micros, F.col(value))).alias("_k"), F.max(micros).alias("_m"))
+    ends = history.groupBy(*keys, b).agg(F.max(_order_key(micros, F.col(value))).alias("_k"), F.max(micros).alias("_m"))
     last = (F.col("_k") - F.col("_m").cast(_KEY) * _shift() - _offset()).cast("bigint")
     # One row per device and bucket, so the window per device is small.
     wb = Window.partitionBy(*keys).orderBy(b)
     edges = ends.select(*keys, b, F.lag(last).over(wb).alias("_edge"))
+    if spans:
+        edges = edges.where(_any([_bucket_overlaps(b, bucket, a, z) for a, z in spans]))
     # Device keys and buckets are never NULL here, so a plain equi-join on the
     # window's own partitioning keys lets the readings keep their partitioning.
     joined = r.join(edges, [*keys, b], "left")
@@ -69,6 +84,19 @@ def counter_deltas(
     )
 
 
+def _bucket_overlaps(b: str, unit: str, start: _dt.date, end: _dt.date):
+    first = F.date_trunc(unit, F.lit(start).cast("timestamp"))
+    last = F.date_trunc(unit, F.lit(end).cast("timestamp"))
+    return F.col(b).between(first, last)
+
+
+def _any(conds):
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return out
+
+
 _KEY = "decimal(38,0)"
 
 

@@ -174,7 +174,7 @@ def taxi_zone_recovery(spark: SparkSession, tables: str) -> DataFrame:
 
 def ridership_daily_by_station(spark: SparkSession, tables: str) -> DataFrame:
     """Turnstile entries per date, station and line, March to October 2020."""
-    d = reading_deltas(read_table(spark, tables, "turnstile_readings"), "entries", ["station", "linename"])
+    d = reading_deltas(read_table(spark, tables, "turnstile_readings"), "entries", ["station", "linename"], [LONG_CURRENT])
     kept = plausible(d.where(LONG_CURRENT.contains("reading_date")), "delta", PLAUSIBLE_LOW, PLAUSIBLE_HIGH)
     return kept.groupBy(F.col("reading_date").alias("date"), "station", "linename").agg(
         F.sum("delta").alias("entries")
@@ -183,7 +183,7 @@ def ridership_daily_by_station(spark: SparkSession, tables: str) -> DataFrame:
 
 def ridership_exits_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Turnstile exits per date, March to October of 2019 and 2020, by the entries method."""
-    d = reading_deltas(read_table(spark, tables, "turnstile_readings"), "exits")
+    d = reading_deltas(read_table(spark, tables, "turnstile_readings"), "exits", periods=[LONG_BASELINE, LONG_CURRENT])
     in_periods = LONG_BASELINE.contains("reading_date") | LONG_CURRENT.contains("reading_date")
     kept = plausible(d.where(in_periods), "delta", PLAUSIBLE_LOW, PLAUSIBLE_HIGH)
     return kept.groupBy(F.col("reading_date").alias("date")).agg(F.sum("delta").alias("exits"))
@@ -229,7 +229,7 @@ def station_recovery_ranking(spark: SparkSession, tables: str) -> DataFrame:
     station, a set bounded by the size of the subway system, not by the
     number of readings.
     """
-    d = reading_deltas(read_table(spark, tables, "turnstile_readings"), "entries", ["station"])
+    d = reading_deltas(read_table(spark, tables, "turnstile_readings"), "entries", ["station"], [LONG_BASELINE, LONG_CURRENT])
     in_periods = LONG_BASELINE.contains("reading_date") | LONG_CURRENT.contains("reading_date")
     kept = plausible(d.where(in_periods), "delta", PLAUSIBLE_LOW, PLAUSIBLE_HIGH)
     per_station = kept.groupBy("station").agg(

@@ -111,9 +111,17 @@ def timed_readings(readings: DataFrame, value: str = "entries", extra: Sequence[
     ).where(F.col("reading_time").isNotNull())
 
 
-def reading_deltas(readings: DataFrame, value: str = "entries", extra: Sequence[str] = ()) -> DataFrame:
-    """Every valid reading with ``delta``: its counter minus the device's previous one."""
-    return counter_deltas(timed_readings(readings, value, extra), DEVICE_KEY, "reading_time", value)
+def reading_deltas(
+    readings: DataFrame, value: str = "entries", extra: Sequence[str] = (), periods: Sequence[Period] | None = None
+) -> DataFrame:
+    """Every valid reading with ``delta``: its counter minus the device's previous one.
+
+    With ``periods``, only readings in the months overlapping them are returned
+    (each increment still taken over the whole history), so jobs about a
+    period sort only that period's readings.
+    """
+    spans = [(p.start, p.end) for p in periods] if periods else None
+    return counter_deltas(timed_readings(readings, value, extra), DEVICE_KEY, "reading_time", value, spans=spans)
 
 
 def _any(conds):
@@ -156,8 +164,9 @@ def ridership_daily(
     high: int = PLAUSIBLE_HIGH,
 ) -> DataFrame:
     """Sum of plausible counter increments per reading date; the window runs before any filter."""
-    d = reading_deltas(readings, value)
-    kept = plausible(d.where(_any([p.contains("reading_date") for p in _periods(period)])), "delta", low, high)
+    periods = _periods(period)
+    d = reading_deltas(readings, value, periods=periods)
+    kept = plausible(d.where(_any([p.contains("reading_date") for p in periods])), "delta", low, high)
     return daily_sum(kept, "reading_date", "delta").withColumnRenamed("reading_date", "date")
 
 

@@ -128,6 +128,29 @@ def test_bucketed_deltas_equal_one_window_per_device(spark, bucket):
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
 
 
+@pytest.mark.parametrize("bucket", [None, "month", "day"])
+def test_span_limited_deltas_equal_whole_history_ones(spark, tables, bucket):
+    from citypulse.plans.series import timed_readings
+    from citypulse.sources.tables import read_table
+
+    r = timed_readings(read_table(spark, tables, "turnstile_readings"))
+    spans = [(D(2019, 5, 20), D(2019, 6, 3)), (D(2020, 3, 15), D(2020, 4, 10))]
+    in_spans = F.col("reading_date").between(F.lit(spans[0][0]), F.lit(spans[0][1])) | F.col("reading_date").between(
+        F.lit(spans[1][0]), F.lit(spans[1][1])
+    )
+    cols = ["ca", "unit", "scp", "reading_time", "entries", "delta"]
+    limited = counter_deltas(r, bucket=bucket, spans=spans)
+    got = limited.where(in_spans).select(*cols)
+    want = counter_deltas(r, bucket=None).where(in_spans).select(*cols)
+    key = lambda row: tuple(str(x) for x in row)
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+    months = {(x.year, x.month) for a, z in spans for x in (a, z)}
+    outside = limited.where(~F.struct(F.year("reading_date"), F.month("reading_date")).isin(
+        [F.struct(F.lit(y), F.lit(m)) for y, m in months]
+    ))
+    assert outside.count() == 0
+
+
 def test_plausible_drops_bounds(spark):
     df = spark.createDataFrame([(x,) for x in [None, -5, 0, 1, 5999, 6000, 7000]], "delta bigint")
     assert [r[0] for r in plausible(df).collect()] == [1, 5999]
