@@ -243,3 +243,50 @@ def station_recovery_ranking(spark: SparkSession, tables: str) -> DataFrame:
     return shared.select(
         F.row_number().over(w).alias("rank"), "station", "entries2019", "entries2020", "share"
     )
+
+
+def fhv_base_recovery(spark: SparkSession, tables: str) -> DataFrame:
+    """Per dispatching base (trimmed, upper case), for-hire trips in March to June 2020 as a share of March to June 2019.
+
+    Shows which for-hire operators kept running.  Bases absent in 2019 have no
+    share.  One scan of both periods and one partially aggregated group per base.
+    """
+    f = read_table(spark, tables, "fhv_trips").select("pickup_datetime", "dispatching_base_num")
+    t = hire_pickups(f, [TRIPS_BASELINE, TRIPS_CURRENT])
+    counted = t.groupBy(clean_code("dispatching_base_num").alias("base")).agg(
+        F.count_if(TRIPS_BASELINE.contains("pickup_date")).alias("trips2019"),
+        F.count_if(TRIPS_CURRENT.contains("pickup_date")).alias("trips2020"),
+    )
+    return counted.withColumn(
+        "share", F.when(F.col("trips2019") > 0, F.col("trips2020") / F.col("trips2019"))
+    )
+
+
+def station_recovery_month(spark: SparkSession, tables: str, threshold: float = 0.5, from_month: int = 5) -> DataFrame:
+    """Per station, the first 2020 month from ``from_month`` on whose entries reach ``threshold`` of the same 2019 month.
+
+    Dates recovery rather than ranking it: ``recovery_month`` is NULL for a
+    station that never got back to the threshold by October, and ``share`` is
+    its entries in that month as a share of 2019.  ``months_compared`` counts
+    the months from ``from_month`` with 2019 entries to compare against.
+    Increments are summed per (station, month) before the per-station step.
+    """
+    d = reading_deltas(read_table(spark, tables, "turnstile_readings"), "entries", ["station"], [LONG_BASELINE, LONG_CURRENT])
+    in_periods = LONG_BASELINE.contains("reading_date") | LONG_CURRENT.contains("reading_date")
+    kept = plausible(d.where(in_periods), "delta", PLAUSIBLE_LOW, PLAUSIBLE_HIGH)
+    monthly = kept.groupBy("station", F.month("reading_date").alias("month")).agg(
+        F.sum(F.when(LONG_BASELINE.contains("reading_date"), F.col("delta")).otherwise(0)).alias("e2019"),
+        F.sum(F.when(LONG_CURRENT.contains("reading_date"), F.col("delta")).otherwise(0)).alias("e2020"),
+    )
+    compared = (F.col("month") >= from_month) & (F.col("e2019") > 0)
+    share = F.col("e2020") / F.col("e2019")
+    reached = F.when(compared & (share >= threshold), F.struct(F.col("month"), share.alias("share")))
+    per_station = monthly.groupBy("station").agg(
+        F.count_if(compared).alias("months_compared"), F.min(reached).alias("_first")
+    )
+    return per_station.select(
+        "station",
+        "months_compared",
+        F.col("_first.month").alias("recovery_month"),
+        F.col("_first.share").alias("share"),
+    )

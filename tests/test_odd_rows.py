@@ -32,6 +32,8 @@ EXPECTED = {
     breakdowns.taxi_daily_by_borough: ["pickup_date", "borough", "trips"],
     breakdowns.hub_share_of_traffic: ["date", "flights", "hub_flights", "share"],
     breakdowns.station_recovery_ranking: ["rank", "station", "entries2019", "entries2020", "share"],
+    breakdowns.station_recovery_month: ["station", "months_compared", "recovery_month", "share"],
+    breakdowns.fhv_base_recovery: ["base", "trips2019", "trips2020", "share"],
     estimates.taxi_trip_distance_profile: [
         "date", "trips", "distance_p50", "distance_p90", "distance_p99", "fare_p50", "fare_p90", "fare_p99"
     ],
