@@ -62,3 +62,21 @@ def test_counter_window_is_partitioned_and_raw_rows_shuffle_once(spark, tables):
     edge_aggs = [l for l in text.splitlines() if "partial_max" in l]
     assert len(raw_shuffles) == 2 and edge_aggs  # one for the window, one of partial edge aggregates
     assert "SortAggregate" not in text
+
+
+def test_only_the_period_months_of_raw_readings_are_shuffled(spark, tables):
+    df = series.ridership_series_baseline(spark, tables)
+    df.collect()
+    lines = plan_of(df).splitlines()
+    raw_shuffles = []
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning(" in line and "_bucket" in line:
+            below = []
+            for nxt in lines[i + 1:]:
+                below.append(nxt)
+                if "FileScan" in nxt:
+                    break
+            if not any("HashAggregate" in b for b in below):
+                raw_shuffles.append(below)
+    assert len(raw_shuffles) == 1
+    assert any("Filter" in b and "date_trunc(month" in b for b in raw_shuffles[0])
