@@ -290,3 +290,45 @@ def station_recovery_month(spark: SparkSession, tables: str, threshold: float =
         F.col("_first.month").alias("recovery_month"),
         F.col("_first.share").alias("share"),
     )
+
+
+def borough_weekly_recovery(spark: SparkSession, tables: str) -> DataFrame:
+    """Per pickup borough and ISO week, March to June 2020 taxi trips as a share of the same-numbered 2019 week.
+
+    Trips are counted per (date, zone id) first, so only those partial counts
+    meet the zone lookup; weeks are then summed per borough.  Weeks cut by a
+    period edge hold only the days inside it, in both years alike.
+    """
+    y = read_table(spark, tables, "yellow_trips").select("tpep_pickup_datetime", "pu_location_id")
+    text = F.col("tpep_pickup_datetime")
+    pre = y.where(text_date_prefilter(text, TRIPS_BASELINE) | text_date_prefilter(text, TRIPS_CURRENT))
+    t = pre.withColumn("d", F.to_date(parse_pickup_time(text)))
+    t = t.where(TRIPS_BASELINE.contains("d") | TRIPS_CURRENT.contains("d"))
+    counted = t.groupBy("d", "pu_location_id").agg(F.count(F.lit(1)).alias("n"))
+    z = zones(spark, tables)
+    joined = counted.join(z, counted["pu_location_id"] == z["location_id"], "left")
+    weekly = joined.groupBy("borough", F.weekofyear("d").alias("week")).agg(
+        F.sum(F.when(F.year("d") == TRIPS_CURRENT.year, F.col("n")).otherwise(0)).cast("bigint").alias("current"),
+        F.sum(F.when(F.year("d") == TRIPS_BASELINE.year, F.col("n")).otherwise(0)).cast("bigint").alias("baseline"),
+    )
+    return weekly.select(
+        "borough", "week", "current", "baseline",
+        F.when(F.col("baseline") != 0, F.col("current") / F.col("baseline")).alias("ratio"),
+    )
+
+
+def hub_route_recovery(spark: SparkSession, tables: str) -> DataFrame:
+    """Per route out of KJFK, KLGA and KEWR, March to October 2020 flights as a share of March to October 2019.
+
+    Shows which connections were cut and which held.  Routes flown only in
+    2020 have no share.  One scan of both periods, one partial aggregate per route.
+    """
+    f = flight_days(read_table(spark, tables, "flight_list").select("day", "origin", "destination"), [LONG_BASELINE, LONG_CURRENT])
+    routes = f.where(F.col("origin").isin(list(NYC_HUBS)) & F.col("destination").isNotNull())
+    counted = routes.groupBy("origin", "destination").agg(
+        F.count_if(LONG_BASELINE.contains("flight_date")).alias("flights2019"),
+        F.count_if(LONG_CURRENT.contains("flight_date")).alias("flights2020"),
+    )
+    return counted.withColumn(
+        "share", F.when(F.col("flights2019") > 0, F.col("flights2020") / F.col("flights2019"))
+    )

@@ -34,6 +34,8 @@ EXPECTED = {
     breakdowns.station_recovery_ranking: ["rank", "station", "entries2019", "entries2020", "share"],
     breakdowns.station_recovery_month: ["station", "months_compared", "recovery_month", "share"],
     breakdowns.fhv_base_recovery: ["base", "trips2019", "trips2020", "share"],
+    breakdowns.borough_weekly_recovery: ["borough", "week", "current", "baseline", "ratio"],
+    breakdowns.hub_route_recovery: ["origin", "destination", "flights2019", "flights2020", "share"],
     estimates.taxi_trip_distance_profile: [
         "date", "trips", "distance_p50", "distance_p90", "distance_p99", "fare_p50", "fare_p90", "fare_p99"
     ],
