@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 PROFILE_SIZE = 400
 UNKNOWN = "und"
+COUNTED_TOGETHER = 500_000  # characters
 
 
 @lru_cache(1)
@@ -82,7 +83,9 @@ def learn_profiles(
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for lang, texts in frame.groupby("lang")["text"]:
+            # Texts are counted together up to a bounded length, so memory doesn't follow the batch.
+            block = frame["text"].str.len().fillna(0).cumsum() // COUNTED_TOGETHER
+            for (lang, _), texts in frame.groupby(["lang", block])["text"]:
                 grams, counts = ngrams("\n".join(t for t in texts if t))
                 yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
 
