@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from citypulse.llm.language import learn_profiles, predict_language
 from citypulse.llm.near_duplicates import near_duplicate_groups
+from citypulse.llm.nearest import nearest_vectors
 from citypulse.llm.secret_scan import secret_spans
 from citypulse.llm.tokens import decode, encode, read_definition
 from citypulse.llm.url_filter import filter_urls
+from citypulse.llm.web_archive import read_archives, write_archives
+from citypulse.workspace import new_output_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -73,3 +76,15 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     return filter_urls(_table(spark, folder, "pages"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, read them back, and report each page's record."""
+    archives = write_archives(_table(spark, folder, "pages"), new_output_dir(spark, "web-archive"))
+    records = read_archives(archives, payloads=False)
+    return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
