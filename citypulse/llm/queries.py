@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from citypulse.llm.language import learn_profiles, predict_language
 from citypulse.llm.near_duplicates import near_duplicate_groups
 from citypulse.llm.nearest import nearest_vectors
+from citypulse.llm.personal_data import KINDS as PERSONAL_KINDS
+from citypulse.llm.personal_data import personal_spans
 from citypulse.llm.secret_scan import secret_spans
 from citypulse.llm.tokens import decode, encode, read_definition
 from citypulse.llm.url_filter import filter_urls
@@ -88,3 +90,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = write_archives(_table(spark, folder, "pages"), new_output_dir(spark, "web-archive"))
     records = read_archives(archives, payloads=False)
     return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts, digest and spans."""
+    found = personal_spans(_table(spark, folder, "documents").select("doc_id", "text"))
+    return _span_report(found, PERSONAL_KINDS)
