@@ -10,6 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citypulse.llm.boilerplate import remove_widespread_lines
+from citypulse.llm.decontamination import contained_items
 from citypulse.llm.language import learn_profiles, predict_language
 from citypulse.llm.near_duplicates import near_duplicate_groups
 from citypulse.llm.nearest import nearest_vectors
@@ -96,3 +98,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts, digest and spans."""
     found = personal_spans(_table(spark, folder, "documents").select("doc_id", "text"))
     return _span_report(found, PERSONAL_KINDS)
+
+
+def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that many sources repeat, and how many those were."""
+    cleaned = remove_widespread_lines(_table(spark, folder, "documents"), count_col="n_removed")
+    return cleaned.select("doc_id", "n_removed", "text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain, with the number of edits."""
+    return contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
