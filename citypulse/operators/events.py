@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,21 +14,12 @@ NYC_HUBS = ("KJFK", "KLGA", "KEWR")
 
 
 def touches(endpoints: Sequence[str], hubs: Sequence[str]) -> Column:
-    """True when any endpoint equals a hub exactly (case and spaces matter).
+    """True when any endpoint equals a hub exactly (case and spaces matter); for filters.
 
     A NULL endpoint never matches but does not stop another endpoint from
     matching; a hub-to-hub row is still one row.
     """
-    hubs = list(hubs)
-    cond = F.lit(False)
-    for e in endpoints:
-        cond = cond | F.coalesce(F.col(e).isin(hubs), F.lit(False))
-    return cond
-
-
-def touching(df: DataFrame, hubs: Sequence[str] = NYC_HUBS, endpoints: Sequence[str] = ("origin", "destination")) -> DataFrame:
-    """Rows whose origin or destination is one of ``hubs``."""
-    return df.where(touches(endpoints, hubs))
+    return reduce(or_, [F.col(e).isin(list(hubs)) for e in endpoints])
 
 
 def daily_count(df: DataFrame, date: str = "date", out: str = "count") -> DataFrame:

@@ -20,6 +20,7 @@ from citypulse.plans.series import (
     LONG_CURRENT,
     MODES,
     all_modes_daily,
+    both_years,
     flights_series_current,
     hire_series_current,
     in_mode_period,
@@ -30,58 +31,40 @@ from citypulse.plans.series import (
 from citypulse.sources.tables import read_table
 
 
-def _split_years(daily: DataFrame) -> tuple[DataFrame, DataFrame]:
-    current = daily.where(in_mode_period(1))
-    baseline = daily.where(in_mode_period(0))
-    return current, baseline
+CURRENT = slice(1, None)  # only the current year of each mode's periods
 
 
 def yoy_ratio_all_modes(spark: SparkSession, tables: str) -> DataFrame:
     """Per mode and 2020 day: the count, the same calendar day's 2019 count, and their ratio."""
-    current, baseline = _split_years(all_modes_daily(spark, tables))
-    b = baseline.select(
-        F.col("mode").alias("_mode"), F.month("date").alias("_m"), F.dayofmonth("date").alias("_d"),
-        F.col("count").alias("baseline"),
-    )
-    j = current.join(
-        b, (current["mode"] == b["_mode"]) & (F.month("date") == b["_m"]) & (F.dayofmonth("date") == b["_d"]), "left"
-    )
-    return j.select(
-        "mode", "date", F.col("count").alias("current"), "baseline",
-        F.when(F.col("baseline") != 0, F.col("count") / F.col("baseline")).alias("ratio"),
-    )
+    paired = both_years(all_modes_daily(spark, tables), "mode")
+    return paired.withColumn("ratio", F.when(F.col("baseline") != 0, F.col("current") / F.col("baseline")))
 
 
 def weekly_recovery_ratio(spark: SparkSession, tables: str) -> DataFrame:
     """Per mode and ISO week: 2020 total as a share of the same-numbered 2019 week's total."""
-    current, baseline = _split_years(all_modes_daily(spark, tables))
-    cw = current.groupBy("mode", F.weekofyear("date").alias("week")).agg(F.sum("count").cast("bigint").alias("current"))
-    bw = baseline.groupBy("mode", F.weekofyear("date").alias("week")).agg(F.sum("count").cast("bigint").alias("baseline"))
-    j = cw.join(bw, ["mode", "week"], "left")
-    return j.select(
-        "mode", "week", "current", "baseline",
-        F.when(F.col("baseline") != 0, F.col("current") / F.col("baseline")).alias("ratio"),
+    now, then = in_mode_period(1), in_mode_period(0)
+    weeks = all_modes_daily(spark, tables).groupBy("mode", F.weekofyear("date").alias("week")).agg(
+        F.sum(F.when(now, F.col("count"))).cast("bigint").alias("current"),
+        F.sum(F.when(then, F.col("count"))).cast("bigint").alias("baseline"),
     )
+    ratio = F.when(F.col("baseline") != 0, F.col("current") / F.col("baseline"))
+    return weeks.where("current is not null").withColumn("ratio", ratio)
 
 
 def rolling_week_mean(spark: SparkSession, tables: str) -> DataFrame:
     """Trailing seven-day mean of each mode's 2020 daily count, over the days that have counts."""
-    current, _ = _split_years(all_modes_daily(spark, tables))
     w = Window.partitionBy("mode").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
-    return current.select(
+    return all_modes_daily(spark, tables, CURRENT).select(
         "mode", "date", F.avg("count").over(w).alias("mean7"), F.count("count").over(w).cast("int").alias("days")
     )
 
 
 def collapse_date_by_mode(spark: SparkSession, tables: str, threshold: float = 0.5) -> DataFrame:
     """Per mode, the first 2020 day whose count is below ``threshold`` of the same 2019 day, and that ratio."""
-    y = yoy_ratio_all_modes(spark, tables)
-    below = y.where(F.col("ratio") < threshold).groupBy("mode").agg(
+    below = yoy_ratio_all_modes(spark, tables).where(F.col("ratio") < threshold).groupBy("mode").agg(
         F.min("date").alias("first_below_half"), F.min_by("ratio", "date").alias("ratio")
     )
-    modes = y.select("mode").distinct().unionByName(
-        spark.createDataFrame([(m,) for m in MODES], "mode string")
-    ).distinct()
+    modes = spark.createDataFrame([(m,) for m in MODES], "mode string")
     return modes.join(below, "mode", "left").select("mode", "first_below_half", "ratio")
 
 
@@ -100,7 +83,7 @@ def case_lag_correlation(spark: SparkSession, tables: str, max_lag: int = 14) ->
     Each daily row is repeated once per lag and joined to the new-case series
     on the shifted date: an equi-join, with no pairs within a group.
     """
-    current, _ = _split_years(all_modes_daily(spark, tables))
+    current = all_modes_daily(spark, tables, CURRENT)
     cases = parsed_cases(read_table(spark, tables, "case_counts")).select(
         F.col("date").alias("_case_date"), F.col("positive_increase").alias("_new")
     )
@@ -197,57 +180,64 @@ def ridership_counterfactual_forecast(spark: SparkSession, tables: str) -> DataF
     )
 
 
-def daily_anomaly_flags(spark: SparkSession, tables: str, z_limit: float = 3.0) -> DataFrame:
+def daily_anomaly_flags(spark: SparkSession, tables: str, z_limit: float = 3.0, weeks: int = 4) -> DataFrame:
     """Per mode and day of both years: the count, what 2019 leads one to expect, and a flag when abnormal.
 
-    Expected is the 2019 mean for the day's (month, weekday); the spread is the
-    2019 standard deviation of that cell.  A day is abnormal when its count is
-    more than ``z_limit`` deviations from expected.  Cells with fewer than two
-    2019 days have no spread and flag nothing.
+    Expected is the median of the 2019 counts on the same weekday up to ``weeks``
+    weeks before and after (for a 2020 day, around the day 52 weeks earlier); a
+    2019 day never counts towards its own expectation.  ``z`` is the relative
+    departure from it over the mode's usual one, which is 1.4826 times the median
+    absolute departure of all 2019 days, so a few wild days don't widen it.
     """
-    daily = all_modes_daily(spark, tables).select(
-        "mode", "date", F.month("date").alias("month"), weekday_no("date").alias("weekday"), "count",
-        in_mode_period(0).alias("_baseline"),
-    )
-    model = daily.where("_baseline").groupBy("mode", "month", "weekday").agg(
-        F.avg("count").alias("expected"), F.stddev_samp("count").alias("spread"), F.count(F.lit(1)).alias("cells")
-    )
-    j = daily.join(model, ["mode", "month", "weekday"], "left")
-    z = F.when((F.col("cells") >= 2) & (F.col("spread") > 0), (F.col("count") - F.col("expected")) / F.col("spread"))
-    return j.select(
-        "mode", "date", "count", "expected", z.alias("z"), F.coalesce(F.abs(z) > z_limit, F.lit(False)).alias("abnormal")
-    )
-
-
-def ridership_seasonal_adjusted(spark: SparkSession, tables: str, rounds: int = 3) -> DataFrame:
-    """Daily turnstile entries with weekday and seasonal effects removed, leaving the trend.
-
-    A multiplicative decomposition refined over ``rounds`` passes, per year:
-    the trend is a centred seven-day mean of the weekday-adjusted series, the
-    weekday factor the mean ratio of count to trend for that weekday (scaled
-    to average 1).  The seasonal factor is each month's 2019 mean relative to
-    the 2019 mean, applied to both years.  ``adjusted`` is the count divided by
-    both factors; ``trend`` is the last smoothed level.
+    then = in_mode_period(0)
+    season = F.when(then, F.unix_date("date")).otherwise(F.unix_date("date") - 364)
+    days = all_modes_daily(spark, tables).select("mode", "date", "count", then.alias("_then"), season.alias("_day"))
+    near = Window.partitionBy("mode", F.pmod("_day", F.lit(7))).orderBy("_day").rangeBetween(-7 * weeks, 7 * weeks)
+    counts = F.collect_list(F.when(F.col("_then"), F.struct("count", "date"))).over(near)  # 2 * weeks + 1 at most
+    others = F.array_sort(F.filter(counts, lambda c: c["date"] != F.col("date")))
+    middle = (F.get("_others", F.floor((F.size("_others") - 1) / 2))["count"] + F.get("_others", F.floor(F.size("_others") / 2))["count"]) / 2
+    days = days.withColumn("_others", others).withColumn("expected", F.when(F.size("_others") > 0, middle))
+    apart = F.when(F.col("expected") > 0, F.col("count") / F.col("expected") - 1)
+    days = days.withColumn("_apart", apart)
+    usual = F.percentile(F.abs(F.when(F.col("_then"), F.col("_apart"))), F.lit(0.5)).over(Window.partitionBy("mode")) * 1.4826
+    z = F.when(usual > 0, F.col("_apart") / usual)
+    return days.withColumn("z", z).select(
+        "mode", "date", "count", "expected", "z", F.coalesce(F.abs("z") > z_limit, F.lit(False)).alias("abnormal")
+    )
+
+
+def seasonal_adjustment(daily: DataFrame, baseline_year: int = LONG_BASELINE.year, rounds: int = 3) -> DataFrame:
+    """Split daily counts ``(date, count)`` into weekday factor, season factor and trend.
+
+    The weekday factors of a year are refined over ``rounds`` passes: the mean
+    ratio of count to level for each weekday, scaled to average 1, where the level
+    is the centred seven-day mean of the counts without the weekday factors.  The
+    season factor of a month is its mean in the baseline year relative to that
+    year's, so the baseline year counts as season around one level.  ``adjusted``
+    is the count without both factors, and ``trend`` its centred seven-day mean.
+    Each pass adds windows over the daily rows, never another scan.
     """
-    d = _subway_both_years(spark, tables)
-    by_year = Window.partitionBy("year").orderBy("date").rowsBetween(-3, 3)
-    s = d.withColumn("adj", F.col("count").cast("double"))
+    week = Window.partitionBy("year").orderBy(F.unix_date("date")).rangeBetween(-3, 3)
+    year, weekday = Window.partitionBy("year"), Window.partitionBy("year", "weekday")
+    s = daily.select("date", "count", F.year("date").alias("year"), F.month("date").alias("month"), weekday_no("date").alias("weekday"))
+    s = s.withColumn("level", F.col("count").cast("double"))
     for _ in range(rounds):
-        s = s.withColumn("trend", F.avg("adj").over(by_year))
-        f = s.groupBy("year", "weekday").agg(F.avg(F.col("count") / F.col("trend")).alias("_f"))
-        norm = f.groupBy("year").agg(F.avg("_f").alias("_fm"))
-        f = f.join(norm, "year").select("year", "weekday", (F.col("_f") / F.col("_fm")).alias("weekday_factor"))
-        s = s.drop("weekday_factor").join(f, ["year", "weekday"], "left")
-        s = s.withColumn("adj", F.col("count") / F.col("weekday_factor"))
-    base = s.where(F.col("year") == LONG_BASELINE.year)
-    months = base.groupBy("month").agg(F.avg("adj").alias("_m"))
-    # At most twelve month rows, so the unpartitioned mean is a tiny step.
-    seasonal = months.withColumn("season_factor", F.col("_m") / F.avg("_m").over(Window.partitionBy())).select(
-        "month", "season_factor"
-    )
-    out = s.join(seasonal, "month", "left")
-    return out.select(
-        "date", "count", "weekday_factor", "season_factor",
-        (F.col("count") / (F.col("weekday_factor") * F.coalesce(F.col("season_factor"), F.lit(1.0)))).alias("adjusted"),
-        F.avg("adj").over(by_year).alias("trend"),
-    )
+        s = s.withColumn("ratio", F.col("count") / F.avg("level").over(week))
+        s = s.withColumns({"ratio": F.avg("ratio").over(weekday), "share": 1 / F.count("*").over(weekday)})
+        mean = F.sum(F.col("ratio") * F.col("share")).over(year) / F.sum("share").over(year)  # each weekday once
+        s = s.withColumn("weekday_factor", F.col("ratio") / mean)
+        s = s.withColumn("level", F.col("count") / F.col("weekday_factor"))
+    base = F.when(F.col("year") == baseline_year, F.col("level"))
+    month, everything = Window.partitionBy("month"), Window.partitionBy()  # days only
+    s = s.withColumn("season", F.avg(base).over(month)).withColumn("share", 1 / F.count("*").over(month))
+    known = F.when(F.col("season").isNotNull(), F.col("share"))
+    mean = F.sum(F.col("season") * F.col("share")).over(everything) / F.sum(known).over(everything)  # each month once
+    s = s.withColumn("season_factor", F.coalesce(F.col("season") / mean, F.lit(1.0)))
+    s = s.withColumn("adjusted", F.col("level") / F.col("season_factor"))
+    return s.select("date", "count", "weekday_factor", "season_factor", "adjusted", F.avg("adjusted").over(week).alias("trend"))
+
+
+def ridership_seasonal_adjusted(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily turnstile entries of both years with weekday and seasonal effects removed, leaving the trend."""
+    readings = read_table(spark, tables, "turnstile_readings")
+    return seasonal_adjustment(ridership_daily(readings, [LONG_BASELINE, LONG_CURRENT]))

@@ -1,13 +1,15 @@
 """Daily series split by a dimension: zone, borough, base, hub, airport, station.
 
 Every breakdown aggregates before it joins: trips are first counted per (day,
-zone id), and only those partial counts meet the 265-row zone lookup, which is
-broadcast.  Grouping uses map-side partial aggregation, so a zone or base that
+zone id), and only those partial counts meet the 265-row zone lookup.  Grouping uses map-side partial aggregation, so a zone or base that
 holds a large share of all rows adds one partial row per task, not a hot key.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from citypulse.plans.series import (
 )
 from citypulse.sources.tables import read_table
 
+
 def zones(spark: SparkSession, tables: str) -> DataFrame:
     """The zone lookup (one row per zone id).
 
@@ -145,9 +148,11 @@ def taxi_hourly_profile(spark: SparkSession, tables: str) -> DataFrame:
     kept = ts.where(periods[0].contains("d") | periods[1].contains("d"))
     per_day_hour = kept.groupBy("d", "hour").agg(F.count(F.lit(1)).alias("n"))
     ym = per_day_hour.select(F.year("d").alias("year"), F.month("d").alias("month"), "d", "hour", "n")
-    trips = ym.groupBy("year", "month", "hour").agg(F.sum("n").cast("bigint").alias("trips"))
-    days = ym.groupBy("year", "month").agg(F.countDistinct("d").alias("days"))
-    out = trips.join(days, ["year", "month"])
+    first = F.row_number().over(Window.partitionBy("d").orderBy("hour")) == 1  # one row for each day
+    trips = ym.withColumn("_day", first.cast("int")).groupBy("year", "month", "hour").agg(
+        F.sum("n").cast("bigint").alias("trips"), F.sum("_day").alias("_days")
+    )
+    out = trips.withColumn("days", F.sum("_days").over(Window.partitionBy("year", "month")))
     return out.select(
         "year", "month", "hour", "trips", "days", (F.col("trips") / F.col("days")).alias("mean_per_day")
     )
@@ -292,12 +297,21 @@ def station_recovery_month(spark: SparkSession, tables: str, threshold: float =
     )
 
 
+def _whole_weeks(*periods: Period) -> list[int]:
+    """Numbers of the ISO weeks of which every period holds all seven days."""
+    whole = []
+    for p in periods:
+        days = Counter((p.start + timedelta(n)).isocalendar().week for n in range((p.end - p.start).days + 1))
+        whole.append({week for week, n in days.items() if n == 7})
+    return sorted(set.intersection(*whole))
+
+
 def borough_weekly_recovery(spark: SparkSession, tables: str) -> DataFrame:
     """Per pickup borough and ISO week, March to June 2020 taxi trips as a share of the same-numbered 2019 week.
 
     Trips are counted per (date, zone id) first, so only those partial counts
-    meet the zone lookup; weeks are then summed per borough.  Weeks cut by a
-    period edge hold only the days inside it, in both years alike.
+    meet the zone lookup; weeks are then summed per borough.  Only weeks that lie
+    wholly within the period in both years are reported.
     """
     y = read_table(spark, tables, "yellow_trips").select("tpep_pickup_datetime", "pu_location_id")
     text = F.col("tpep_pickup_datetime")
@@ -311,7 +325,7 @@ def borough_weekly_recovery(spark: SparkSession, tables: str) -> DataFrame:
         F.sum(F.when(F.year("d") == TRIPS_CURRENT.year, F.col("n")).otherwise(0)).cast("bigint").alias("current"),
         F.sum(F.when(F.year("d") == TRIPS_BASELINE.year, F.col("n")).otherwise(0)).cast("bigint").alias("baseline"),
     )
-    return weekly.select(
+    return weekly.where(F.col("week").isin(_whole_weeks(TRIPS_BASELINE, TRIPS_CURRENT))).select(
         "borough", "week", "current", "baseline",
         F.when(F.col("baseline") != 0, F.col("current") / F.col("baseline")).alias("ratio"),
     )
@@ -320,10 +334,12 @@ def borough_weekly_recovery(spark: SparkSession, tables: str) -> DataFrame:
 def hub_route_recovery(spark: SparkSession, tables: str) -> DataFrame:
     """Per route out of KJFK, KLGA and KEWR, March to October 2020 flights as a share of March to October 2019.
 
-    Shows which connections were cut and which held.  Routes flown only in
+    Shows which connections were cut and which held; codes are compared without
+    case and surrounding blanks.  Routes flown only in
     2020 have no share.  One scan of both periods, one partial aggregate per route.
     """
     f = flight_days(read_table(spark, tables, "flight_list").select("day", "origin", "destination"), [LONG_BASELINE, LONG_CURRENT])
+    f = f.withColumns({"origin": clean_code("origin"), "destination": clean_code("destination")})
     routes = f.where(F.col("origin").isin(list(NYC_HUBS)) & F.col("destination").isNotNull())
     counted = routes.groupBy("origin", "destination").agg(
         F.count_if(LONG_BASELINE.contains("flight_date")).alias("flights2019"),

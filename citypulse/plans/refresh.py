@@ -5,7 +5,9 @@ one sub-folder per series.  A series counts as done only when its folder is
 recorded in the run's manifest, which happens after Spark has committed all of
 its files; a run stopped part-way leaves either nothing recorded or an
 unrecorded attempt folder, which the next run ignores and replaces with a new
-attempt.  Finished series are never recomputed.
+attempt.  Finished series are not recomputed unless their input
+changed: a series is recorded with the names, sizes and times of the files that
+it was built from.
 
 Each mode's table is scanned once for both years: the two-year daily series is
 checkpointed (it is a few hundred rows) and both outputs are cut from it.
@@ -27,7 +29,7 @@ from citypulse.plans.series import (
     mode_daily,
     taxi_daily,
 )
-from citypulse.sources.tables import read_table
+from citypulse.sources.tables import read_table, table_path
 from citypulse.sources.text import read_series, write_series
 from citypulse.workspace import checkpoint_dir, completed, record_done, stable_dir
 
@@ -39,6 +41,10 @@ SERIES_OF_MODE = {
     "subway": ("mta_2019", "mta_2020"),
 }
 
+TABLE_OF_MODE = {
+    "taxi": "yellow_trips", "fhv": "fhv_trips", "flight": "flight_list", "subway": "turnstile_readings",
+}
+
 STACKED_SCHEMA = "series string, date date, count bigint, mean double, positive bigint"
 
 
@@ -65,11 +71,26 @@ def _shape(mode: str, name: str, daily: DataFrame, spark: SparkSession, tables:
     return part.select(*[v.alias(c) for v, c in zip(values, cols)])
 
 
+def input_version(spark: SparkSession, tables: str, names: tuple[str, ...]) -> str:
+    """A short text that changes when a file of the named tables is added, replaced or changed."""
+    paths = [table_path(tables, name) for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    found = files.select(one.alias("file")).agg(F.count("*").alias("n"), F.sum("file").alias("files")).first()
+    return f"{found['n']}:{found['files']}"
+
+
 def refresh_all(spark: SparkSession, tables: str, output: str | None = None) -> dict[str, str]:
-    """Write every series not yet done; return series name to its output folder."""
+    """Write every series not yet done for the present input; return series name to its output folder."""
     root = output or stable_dir(spark, "mobility_refresh", tables)
-    done = completed(spark, root)
+    recorded = completed(spark, root)
+    done = {}
     for mode, names in SERIES_OF_MODE.items():
+        items = {
+            n: f"{n}@{input_version(spark, tables, (TABLE_OF_MODE[mode], *(() if n.endswith('2019') else ('case_counts',))))}"
+            for n in names
+        }
+        done |= {n: recorded[item] for n, item in items.items() if item in recorded}
         todo = [n for n in names if n not in done]
         if not todo:
             continue
@@ -78,7 +99,7 @@ def refresh_all(spark: SparkSession, tables: str, output: str | None = None) ->
             path = f"{root}/{name}/attempt-{uuid.uuid4().hex[:12]}"
             out = _shape(mode, name, daily, spark, tables)
             write_series(out, path, order_by=out.columns[0])
-            record_done(spark, root, name, path)
+            record_done(spark, root, items[name], path)
             done[name] = path
     return done
 

@@ -12,22 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.operators.align import align_calendar, align_position
+from citypulse.operators.indicator import with_indicator
 from citypulse.operators.profile import weekday_profile, weekday_totals
 from citypulse.operators.reshape import to_long
 from citypulse.plans.records import CASES_TOTAL_LABEL
 from citypulse.plans.series import (
+    LONG_BASELINE,
+    LONG_CURRENT,
     SERIES_SCHEMAS,
+    cases_indicator,
     flights_series_baseline,
     flights_series_current,
     hire_series_baseline,
     hire_series_current,
-    ridership_series_baseline,
+    ridership_daily,
     ridership_series_current,
     taxi_series_baseline,
     taxi_series_current,
 )
+from citypulse.sources.tables import read_table
 from citypulse.sources.text import read_series, write_series
-from citypulse.workspace import new_output_dir
+from citypulse.workspace import checkpoint_dir, new_output_dir
 
 CURRENT_YEAR = 2020
 
@@ -42,6 +47,17 @@ def _calendar(current, baseline, cur_date, cur_val, base_date, base_val, carry=(
     return align_calendar(current, baseline, CURRENT_YEAR, cur_date, cur_val, base_date, base_val, carry, how)
 
 
+def _ridership_both_years(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """Both years' daily entries, counted together once and saved, as the readings are costly to sort."""
+    checkpoint_dir(spark)
+    daily = ridership_daily(read_table(spark, tables, "turnstile_readings"), [LONG_BASELINE, LONG_CURRENT]).checkpoint()
+    current = with_indicator(daily.where(LONG_CURRENT.contains("date")), cases_indicator(spark, tables))
+    return (
+        current.select(F.col("date").alias("date2020"), F.col("count").alias("count2020"), "positive"),
+        daily.where(LONG_BASELINE.contains("date")).select("date", F.col("count").alias("count2019")),
+    )
+
+
 # ---------------------------------------------------------------- alignment
 
 
@@ -72,10 +88,8 @@ def flights_yoy(spark: SparkSession, tables: str) -> DataFrame:
 
 def ridership_yoy(spark: SparkSession, tables: str) -> DataFrame:
     """Turnstile entries 2020 against 2019 by calendar day, long form (date, year, count)."""
-    a = _calendar(
-        ridership_series_current(spark, tables), ridership_series_baseline(spark, tables),
-        "date2020", "count2020", "date", "count2019",
-    )
+    current, baseline = _ridership_both_years(spark, tables)
+    a = _calendar(current, baseline, "date2020", "count2020", "date", "count2019")
     return to_long(a, ["date"], {RIDERSHIP_LABELS[0]: "current", RIDERSHIP_LABELS[1]: "baseline"}, "year", "count", "bigint")
 
 
@@ -125,10 +139,8 @@ def flights_vs_cases(spark: SparkSession, tables: str) -> DataFrame:
 
 def ridership_vs_cases(spark: SparkSession, tables: str) -> DataFrame:
     """Per 2020 day: turnstile entries in 2020 and on the same calendar day of 2019, and cumulative cases."""
-    a = _calendar(
-        ridership_series_current(spark, tables), ridership_series_baseline(spark, tables),
-        "date2020", "count2020", "date", "count2019", ["positive"], how="left",
-    )
+    current, baseline = _ridership_both_years(spark, tables)
+    a = _calendar(current, baseline, "date2020", "count2020", "date", "count2019", ["positive"], how="left")
     return a.select(
         "date", F.col("current").alias("count2020"), F.col("baseline").alias("count2019"), "positive"
     ).orderBy("positive", "date")

@@ -306,14 +306,14 @@ def ridership_daily_with_cases(spark: SparkSession, tables: str, output: str | N
     return save_series(spark, SERIES_BUILDERS["mta_2020"](spark, tables), "mta_2020", output)
 
 
-def all_modes_daily(spark: SparkSession, tables: str) -> DataFrame:
-    """(mode, date, count) of every mode over its baseline and current periods.
+def all_modes_daily(spark: SparkSession, tables: str, which: slice = slice(None)) -> DataFrame:
+    """(mode, date, count) of every mode over its baseline and current periods, or over some of them.
 
     Each mode's table is scanned once for both years; turnstile increments are
     computed once over the whole history.
     """
     parts = [
-        mode_daily(spark, tables, m, MODE_PERIODS[m]).select(F.lit(m).alias("mode"), "date", "count") for m in MODES
+        mode_daily(spark, tables, m, MODE_PERIODS[m][which]).select(F.lit(m).alias("mode"), "date", "count") for m in MODES
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -321,6 +321,20 @@ def all_modes_daily(spark: SparkSession, tables: str) -> DataFrame:
     return out
 
 
+def both_years(daily: DataFrame, *keys: str) -> DataFrame:
+    """Pair the days of both years by month and day: ``keys``, ``date`` (2020), ``current`` and ``baseline``.
+
+    ``daily`` has ``date`` and ``count`` in either year's period; days that only
+    2019 has are left out.  One pass over the daily rows, without a join.
+    """
+    now = F.year("date") == LONG_CURRENT.year
+    return daily.groupBy(*keys, F.month("date").alias("_month"), F.dayofmonth("date").alias("_day")).agg(
+        F.max(F.when(now, F.col("date"))).alias("date"),
+        F.max(F.when(now, F.col("count"))).alias("current"),
+        F.max(F.when(~now, F.col("count"))).alias("baseline"),
+    ).where("date is not null").select(*keys, "date", "current", "baseline")
+
+
 def in_mode_period(which: int) -> Column:
     """True when ``date`` lies in the row's mode's baseline (0) or current (1) period."""
     cond = None

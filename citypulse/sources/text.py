@@ -2,8 +2,8 @@
 and reloading daily series.
 
 Raw feeds are published as monthly or yearly CSV files.  They are read with the
-header on and every column as text; columns are then selected by name, so files
-whose columns come in another order still line up.  Typing happens afterwards,
+header on and every column as text; all files of one scan
+must have the same header.  Typing happens afterwards,
 with functions that give NULL instead of failing on a malformed value.
 """
 

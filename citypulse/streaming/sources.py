@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,8 @@ def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    folder, _, file = path.rpartition("/")
+    # Spark lists the files, so this holds in any store that it reads.
+    if [unquote(f).rpartition("/")[2] for f in spark.read.parquet(path).inputFiles()] == [file]:
+        return reader.option("pathGlobFilter", file).parquet(folder)
     return reader.parquet(path)

@@ -41,7 +41,7 @@ class ChangeStore:
         """Batch id to the folder holding its changes, for every recorded batch."""
         if self._applied is None:
             rows = read_manifest(self.spark, self.folder).collect()
-            self._applied = {r["item"]: r["path"] for r in sorted(rows, key=lambda r: r["done_at"])}
+            self._applied = {r["item"]: r["path"] for r in sorted(rows, key=lambda r: r["sequence"])}
         return self._applied
 
     def has(self, batch_id: str) -> bool:
@@ -64,8 +64,6 @@ class ChangeStore:
         record_done(self.spark, self.folder, str(batch_id), path)
         self.applied()[str(batch_id)] = path
 
-    changes_subdir = "changes"
-    changes_filter = None
     SNAPSHOT = "snapshot:"
 
     def _live_paths(self) -> list[str]:
@@ -75,13 +73,10 @@ class ChangeStore:
         return [p for _, p in items[start:]]
 
     def changes(self) -> DataFrame:
-        paths = [f"{p}/{self.changes_subdir}" for p in self._live_paths()]
+        paths = [f"{p}/changes" for p in self._live_paths()]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        if self.changes_filter is None:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        wide = T.StructType([T.StructField("kind", T.StringType())] + self.schema.fields)
-        return self.spark.read.schema(wide).parquet(*paths).where(self.changes_filter).drop("kind")
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def batches_since_snapshot(self) -> int:
         return len(self._live_paths())
@@ -94,11 +89,9 @@ class ChangeStore:
         snapshot rather than one per batch ever applied.
         """
         snap = self.current()
-        if self.changes_filter is not None:
-            snap = snap.select(F.lit("change").alias("kind"), *self.keys, *self.values)
         batch_id = f"{self.SNAPSHOT}{uuid.uuid4().hex[:12]}"
         path = self.new_batch_dir(batch_id.replace(":", "-"))
-        snap.write.mode("errorifexists").parquet(f"{path}/{self.changes_subdir}")
+        snap.write.mode("errorifexists").parquet(f"{path}/changes")
         self.commit(batch_id, path)
         return path
 

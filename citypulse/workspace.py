@@ -63,7 +63,7 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 # Part of every resumable folder's name; changed whenever the layout of what
 # those folders hold changes, so a new layout never resumes from an old one.
-STORE_LAYOUT = "4"
+STORE_LAYOUT = "5"
 
 
 def stable_dir(spark: SparkSession, job: str, key: str) -> str:
@@ -77,6 +77,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("item", T.StringType(), False),
         T.StructField("path", T.StringType(), False),
         T.StructField("done_at", T.TimestampType(), False),
+        T.StructField("sequence", T.LongType(), False),
     ]
 )
 
@@ -85,7 +86,9 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Items recorded as complete under ``folder``; empty when nothing was recorded yet."""
     try:
         return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/_manifest")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
@@ -95,13 +98,18 @@ def completed(spark: SparkSession, folder: str) -> dict[str, str]:
     The manifest has one small row per completed item (a series, a batch, a
     load), so bringing it to the driver is bounded by the number of items.
     """
-    rows = read_manifest(spark, folder).groupBy("item").agg(F.max_by("path", "done_at").alias("path"))
+    rows = read_manifest(spark, folder).groupBy("item").agg(F.max_by("path", "sequence").alias("path"))
     return {r["item"]: r["path"] for r in rows.collect()}
 
 
 def record_done(spark: SparkSession, folder: str, item: str, path: str) -> None:
-    """Append one manifest row; each append is its own committed file."""
+    """Append one manifest row; each append is its own committed file.
+
+    Rows are ordered by a running number, not by the clock, which may step back.
+    """
+    last = read_manifest(spark, folder).agg(F.max("sequence")).first()[0]
     row = spark.range(1).select(
-        F.lit(item).alias("item"), F.lit(path).alias("path"), F.current_timestamp().alias("done_at")
+        F.lit(item).alias("item"), F.lit(path).alias("path"), F.current_timestamp().alias("done_at"),
+        F.lit((last or 0) + 1).cast("bigint").alias("sequence"),
     )
     row.write.mode("append").parquet(f"{folder}/_manifest")

@@ -1,6 +1,8 @@
 """Estimates against exact counts computed by brute force."""
 
+import datetime
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -87,25 +89,42 @@ def test_forecast_matches_its_definition(spark, tables):
         assert math.isclose(r["gap"], r["actual"] - want, rel_tol=1e-9, abs_tol=1e-6)
 
 
-def test_anomaly_flags_follow_baseline_cells(spark, tables):
-    rows = analysis.daily_anomaly_flags(spark, tables).collect()
-    assert rows
-    for r in rows:
-        if r["z"] is not None:
-            assert r["abnormal"] == (abs(r["z"]) > 3.0)
-        else:
-            assert r["abnormal"] is False
-
-
-def test_seasonal_adjustment_recomposes(spark, tables):
-    rows = analysis.ridership_seasonal_adjusted(spark, tables).collect()
-    for r in rows:
-        assert math.isclose(r["adjusted"] * r["weekday_factor"] * r["season_factor"], r["count"], rel_tol=1e-9)
-    by_year = {}
-    for r in rows:
-        by_year.setdefault(r["date"].year, {})[r["date"].weekday()] = r["weekday_factor"]
-    for factors in by_year.values():
-        assert math.isclose(sum(factors.values()) / len(factors), 1.0, rel_tol=1e-9)
+def _days(year, count):
+    start = datetime.date(year, 3, 1)
+    return [(start + datetime.timedelta(n), count(start + datetime.timedelta(n))) for n in range(122)]
+
+
+WEEKDAYS = [1.1, 1.2, 1.1, 1.0, 1.2, 0.8, 0.6]
+
+
+def test_abnormal_days_of_both_years_are_flagged(spark, monkeypatch):
+    wild = {datetime.date(2019, 5, 8), datetime.date(2020, 4, 15)}
+
+    def count(day):
+        usual = 10_000 * WEEKDAYS[day.weekday()] * random.Random(day.toordinal()).uniform(0.98, 1.02)
+        return int(usual * (2 if day in wild else 1))
+
+    rows = [("taxi", d, n) for year in (2019, 2020) for d, n in _days(year, count)]
+    monkeypatch.setattr(analysis, "all_modes_daily", lambda *_: spark.createDataFrame(rows, "mode string, date date, count bigint"))
+    flagged = {r["date"] for r in analysis.daily_anomaly_flags(spark, "").where("abnormal").collect()}
+    assert flagged == wild
+
+
+def test_trend_is_free_of_weekday_and_season(spark):
+    months = {3: 0.8, 4: 1.1, 5: 1.2, 6: 0.9}
+    trend = {2019: lambda d: 50_000, 2020: lambda d: 20_000 + 100 * d.timetuple().tm_yday}
+    rows = [
+        row for year in (2019, 2020)
+        for row in _days(year, lambda d: int(trend[d.year](d) * WEEKDAYS[d.weekday()] * months[d.month]))
+    ]
+    daily = spark.createDataFrame(rows, "date date, count bigint")
+    out = analysis.seasonal_adjustment(daily)
+    for r in out.collect():
+        inside = 4 < r["date"].day < 26
+        if inside:
+            assert abs(r["trend"] / trend[r["date"].year](r["date"]) - 1) < 0.05, r
+    scans = [analysis.seasonal_adjustment(daily, rounds=n)._jdf.queryExecution().executedPlan().toString().count("Scan") for n in (1, 5)]
+    assert scans[0] == scans[1]
 
 
 def test_trip_profile_counts_exact_and_quantile_ranks_close(spark, tables):

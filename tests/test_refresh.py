@@ -1,22 +1,25 @@
 """The all-series refresh: equal to the single jobs, resumable, and never rewriting finished series."""
 
+import shutil
+
 from pyspark.sql import functions as F
 
 from citypulse.plans import refresh, series
 from citypulse.workspace import completed, record_done
-from conftest import assert_same_rows, rows_of
+from row_checks import assert_same_rows, rows_of
 
 
 def test_refresh_equals_single_series_and_resumes(spark, tables, tmp_path):
     out = str(tmp_path / "refresh")
     # A stop after the first series: only taxi_2019 recorded, plus an unrecorded partial attempt.
     first = series.taxi_daily_baseline(spark, tables, str(tmp_path / "refresh" / "taxi_2019" / "attempt-earlier"))
-    record_done(spark, out, "taxi_2019", str(tmp_path / "refresh" / "taxi_2019" / "attempt-earlier"))
+    item = f"taxi_2019@{refresh.input_version(spark, tables, ('yellow_trips',))}"
+    record_done(spark, out, item, str(tmp_path / "refresh" / "taxi_2019" / "attempt-earlier"))
     spark.range(1).write.parquet(str(tmp_path / "refresh" / "fhv_2019" / "attempt-stopped"))
     got = refresh.mobility_refresh_all(spark, tables, out)
     done = completed(spark, out)
-    assert done["taxi_2019"].endswith("attempt-earlier")
-    assert set(done) == {n for names in refresh.SERIES_OF_MODE.values() for n in names}
+    assert done[item].endswith("attempt-earlier")
+    assert {i.partition("@")[0] for i in done} == {n for names in refresh.SERIES_OF_MODE.values() for n in names}
     again = refresh.mobility_refresh_all(spark, tables, out)
     assert completed(spark, out) == done
     assert_same_rows(rows_of(again), rows_of(got))
@@ -29,3 +32,22 @@ def test_refresh_equals_single_series_and_resumes(spark, tables, tmp_path):
         want = s.select(F.col(cols[0]), F.col(cols[1]), mean, pos)
         assert_same_rows(rows_of(part), rows_of(want))
     assert first.count() == got.where("series = 'taxi_2019'").count()
+
+
+def test_refresh_notices_changed_input(spark, small_tables, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for name in ("fhv_trips", "flight_list", "turnstile_readings", "case_counts", "yellow_trips"):
+        shutil.copy(f"{small_tables}/{name}.parquet", folder)
+    out = str(tmp_path / "out")
+    total = F.sum(F.when(F.col("series") == "taxi_2019", F.col("count")))
+    before = refresh.mobility_refresh_all(spark, str(folder), out).agg(total).first()[0]
+    once = spark.read.parquet(f"{small_tables}/yellow_trips.parquet")
+    once.unionByName(once).coalesce(1).write.parquet(str(tmp_path / "twice"))
+    shutil.copy(next((tmp_path / "twice").glob("*.parquet")), folder / "yellow_trips.parquet")
+    spark.catalog.refreshByPath(str(folder))
+    assert refresh.mobility_refresh_all(spark, str(folder), out).agg(total).first()[0] == 2 * before
+    done = completed(spark, out)
+    assert len(done) == 10  # both taxi series twice, the others once
+    refresh.mobility_refresh_all(spark, str(folder), out)
+    assert completed(spark, out) == done

@@ -4,7 +4,7 @@ import pytest
 
 from citypulse.plans import series
 from citypulse.plans.reference_sql import reference_sql
-from conftest import compare_with_sql
+from row_checks import compare_with_sql
 
 JOBS = [
     "taxi_daily_baseline", "taxi_daily_with_cases", "fhv_daily_baseline", "fhv_daily_with_cases",

@@ -12,7 +12,7 @@ from citypulse.plans.series import timed_readings
 from citypulse.streaming import counters, trips
 from citypulse.streaming.counters import CounterLoader
 from citypulse.streaming.store import KeyedTable
-from conftest import assert_same_rows, rows_of
+from row_checks import assert_same_rows, rows_of
 
 
 def split_table(src_dir, name, dest_dir, parts, first=None):
@@ -96,7 +96,7 @@ def test_counter_loads_in_shuffled_arrival(spark, tmp_path):
     cols = "ca string, unit string, scp string, date string, time string, entries bigint, exits bigint, description string, station string, linename string, division string"
     arrivals = [(i // 25 + (rng.randint(0, 2) if rng.random() < 0.1 else 0), r) for i, r in enumerate(rows)]
     loads = sorted({a for a, _ in arrivals})
-    loader = CounterLoader(spark, str(tmp_path / "store"), horizon_days=35)
+    loader = CounterLoader(spark, str(tmp_path / "store"))
     for load in loads:
         part = spark.createDataFrame([r for a, r in arrivals if a == load], cols)
         assert loader.apply(f"load-{load}", part)
@@ -107,7 +107,7 @@ def test_counter_loads_in_shuffled_arrival(spark, tmp_path):
     d = plausible(counter_deltas(timed_readings(whole)))
     want = d.groupBy(F.col("reading_date").alias("date")).agg(F.sum("delta").alias("entries"))
     assert_same_rows(rows_of(loader.daily()), rows_of(want))
-    resumed = CounterLoader(spark, str(tmp_path / "store"), horizon_days=35)
+    resumed = CounterLoader(spark, str(tmp_path / "store"))
     assert_same_rows(rows_of(resumed.daily()), rows_of(want))
 
 
@@ -158,3 +158,56 @@ def test_counter_loader_compacts_without_losing_state(spark, tables, tmp_path):
         loader.apply(f"part-{i}", r.where((F.col("_pos") >= i * step) & (F.col("_pos") < (i + 1) * step)).drop("_pos"))
     assert any(k.startswith("snapshot:") for k in loader.store.applied())
     assert_same_rows(rows_of(loader.daily()), rows_of(batch_ridership(spark, tables)))
+
+
+READINGS = (
+    "ca string, unit string, scp string, date string, time string, entries bigint, exits bigint, "
+    "description string, station string, linename string, division string"
+)
+
+
+def _readings(spark, *rows):
+    """Made-up readings of one device; a row is (date, counter) at noon or (date, counter, time)."""
+    return spark.createDataFrame(
+        [("A", "R1", "00", r[0], r[2] if len(r) > 2 else "12:00:00", r[1], r[1], "REGULAR", "S", "L", "IRT") for r in rows], READINGS
+    )
+
+
+@pytest.mark.parametrize("loads", [
+    [[("03/01/2020", 1000), ("03/03/2020", 1200)], [("04/20/2020", 3000), ("04/21/2020", 3100)], [("03/02/2020", 1100)]],
+    [
+        [*((f"03/0{d}/2020", 1000 + 100 * d) for d in range(1, 9)), ("01/01/2038", 5000)],
+        [("03/09/2020", 1900), ("03/10/2020", 2000)],
+        [("03/05/2020", 1550, "16:00:00")],
+    ],
+    [[("06/15/2020", 900)], [("01/31/2020", 100)], [("03/01/2020", 400)], [("03/01/2020", 250, "08:00:00"), ("12/31/2019", 50)]],
+])
+def test_readings_of_any_lateness_equal_a_rebuild(spark, tmp_path, loads):
+    from citypulse.operators.counters import counter_deltas, plausible
+
+    loader = CounterLoader(spark, str(tmp_path / "store"))
+    for number, rows in enumerate(loads):
+        loader.apply(f"load-{number}", _readings(spark, *rows))
+    whole = plausible(counter_deltas(timed_readings(_readings(spark, *(r for rows in loads for r in rows)))))
+    want = whole.groupBy(F.col("reading_date").alias("date")).agg(F.sum("delta").alias("entries"))
+    assert_same_rows(rows_of(loader.daily()), rows_of(want))
+
+
+def test_single_file_table_named_by_uri(spark, tables, tmp_path):
+    got = trips.fhv_daily_stream(spark, f"file://{tables}", str(tmp_path / "out"))
+    assert got.count() > 0
+
+
+def test_manifest_order_and_damage(spark, tmp_path, monkeypatch):
+    from citypulse import workspace
+
+    folder = str(tmp_path / "store")
+    for path in ("first", "second"):
+        workspace.record_done(spark, folder, "table", path)
+    rows = workspace.read_manifest(spark, folder).collect()
+    assert sorted(r["sequence"] for r in rows) == [1, 2]
+    assert workspace.completed(spark, folder) == {"table": "second"}
+    (tmp_path / "damaged" / "_manifest").mkdir(parents=True)
+    (tmp_path / "damaged" / "_manifest" / "part-0.parquet").write_text("no Parquet file")
+    with pytest.raises(Exception):
+        workspace.completed(spark, str(tmp_path / "damaged"))
