@@ -5,9 +5,10 @@ text character by character and, by a random bit for each step and character,
 stays or moves on, so that two texts with few edits fall into step again soon.
 Keys sample a few places of the embedding; texts a small Hamming distance apart
 agree on some of several keys.  The walks begin at word starts chosen by content
-(the least hash among any eight words in a row), so documents and items choose
-alike, and they are as long as the item's size allows.  What shares a key is
-verified by exact edit distance over the whole item.
+(the least hash among any four words in a row), so documents and items choose
+alike, and an item gets many short walks, of which one at least is likely to miss
+all edits but a few.  Around what shares a key, a window of the item's size is
+verified by exact edit distance.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from citypulse.llm.graph import materialize
 
 MAX_EDITS = 0.2  # share of an item's length
-SIZES = (16, 32, 64)  # characters that a walk covers; an item gets the largest up to half its length
+WALK = 24  # characters that a walk covers at most; it takes twice as many steps
 KEYS, PLACES = 4, 12  # keys per walk and places sampled for each
-WORDS = 8  # of so many words in a row, one at least begins a walk
+WORDS = 4  # of so many words in a row, one at least begins a walk
 FILTER_BITS = 24  # a fixed-size filter of the items' keys spares most others the join
 BLOCK_BYTES = 1 << 20
 
@@ -53,14 +54,14 @@ def walk_starts(data: np.ndarray) -> np.ndarray:
     return starts[np.unique(least + np.arange(len(least)))]
 
 
-def walk_keys(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """Sampled keys of the embeddings from ``starts``, one column per key; ``data`` ends in ``size * 2`` zeros."""
-    random = np.random.default_rng(size)
-    moves = random.integers(0, 2, (2 * size, 256), np.int64)
-    sampled = [set(random.choice(2 * size, PLACES, replace=False).tolist()) for _ in range(KEYS)]
-    keys = np.full((KEYS, len(starts)), size, np.uint64)
+def walk_keys(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sampled keys of the embeddings from ``starts``, one column per key; ``data`` ends in ``2 * WALK`` zeros."""
+    random = np.random.default_rng(WALK)
+    moves = random.integers(0, 2, (2 * WALK, 256), np.int64)
+    sampled = [set(random.choice(2 * WALK, PLACES, replace=False).tolist()) for _ in range(KEYS)]
+    keys = np.zeros((KEYS, len(starts)), np.uint64)
     at = starts.copy()
-    for step in range(2 * size):
+    for step in range(2 * WALK):
         read = data[at]
         for key, places in zip(keys, sampled):
             if step in places:
@@ -77,22 +78,20 @@ def _item_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for item, text in zip(frame["item"], frame["text"]):
             plain = plain_text(text)
-            size = max((s for s in SIZES if 2 * s <= len(plain)), default=0)
-            if size:
-                data = np.frombuffer(plain + bytes(2 * size), np.uint8)
-                starts = walk_starts(data)
-                starts = starts[starts + size <= len(plain)]
-                keys = walk_keys(data, starts, size).view(np.int64)
-                rows += [(item, plain, size, int(s), int(k)) for s, ks in zip(starts, keys) for k in ks]
-        yield pd.DataFrame(rows, columns=["item", "plain", "size", "offset", "key"])
+            data = np.frombuffer(plain + bytes(2 * WALK), np.uint8)
+            starts = walk_starts(data)
+            starts = starts[starts + WALK <= len(plain)]
+            keys = walk_keys(data, starts).view(np.int64)
+            rows += [(item, plain, int(s), int(k)) for s, ks in zip(starts, keys) for k in ks]
+        yield pd.DataFrame(rows, columns=["item", "plain", "offset", "key"])
 
 
-def _blocks(frame: pd.DataFrame, gap: int) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
-    """Plain texts joined into blocks with ``gap`` zeros after each: data, where texts begin, their ids."""
+def _blocks(frame: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
+    """Plain texts joined into blocks with zeros after each: data, where texts begin, their ids."""
     parts, begins, ids, size = [], [], [], 0
     for name, text in zip(frame["id"], frame["text"]):
         plain = plain_text(text)
-        parts.append(plain + bytes(gap))
+        parts.append(plain + bytes(2 * WALK))
         begins.append(size)
         ids.append(name)
         size += len(parts[-1])
@@ -143,14 +142,13 @@ def contained_items(
     An item counts as contained if at most ``max_edits`` of its length must be
     edited to match some part of the document; case, punctuation and line breaks
     don't matter.  One row per document and item.  NULL texts contain nothing,
-    and items under 32 plain characters or eight words are too short to search.
+    and items of few words (under about 50 characters) are too short to search.
     """
     id_type, item_type = docs.schema[id_col].dataType.simpleString(), items.schema[item_col].dataType.simpleString()
     keyed = materialize(
         items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
-        .mapInPandas(_item_rows, f"item {item_type}, plain binary, size int, offset int, key long")
+        .mapInPandas(_item_rows, f"item {item_type}, plain binary, offset int, key long")
     )
-    sizes = sorted(row["size"] for row in keyed.select("size").distinct().collect())
     longest = keyed.agg(F.max(F.length("plain"))).first()[0] or 0
     slots = keyed.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).cast("int").alias("slot")).distinct()
     listed = np.zeros(1 << FILTER_BITS, bool)  # one bit for each slot, however many items there are
@@ -161,19 +159,17 @@ def contained_items(
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = np.unpackbits(packed).view(bool)
         for frame in frames:
-            for data, begins, ids in _blocks(frame, 2 * max(sizes, default=0) + 1):
+            for data, begins, ids in _blocks(frame):
                 starts = walk_starts(data)
-                of = np.searchsorted(begins, starts, "right") - 1
-                ends = np.append(begins[1:], len(data))
-                for size in sizes:
-                    keys = walk_keys(data, starts, size)
-                    at, column = np.nonzero(known[keys >> np.uint64(64 - FILTER_BITS)])
-                    doc, start = of[at], starts[at]
-                    low, high = np.maximum(begins[doc], start - reach), np.minimum(ends[doc], start + reach)
-                    yield pd.DataFrame({
-                        "id": [ids[d] for d in doc], "at": start - begins[doc], "key": keys[at, column].view(np.int64),
-                        "around": [data[a:b].tobytes().rstrip(b"\0") for a, b in zip(low, high)],
-                    })
+                keys = walk_keys(data, starts)
+                at, column = np.nonzero(known[keys >> np.uint64(64 - FILTER_BITS)])
+                start = starts[at]
+                doc = np.searchsorted(begins, start, "right") - 1
+                low, high = np.maximum(begins[doc], start - reach), np.minimum(np.append(begins[1:], len(data))[doc], start + reach)
+                yield pd.DataFrame({
+                    "id": [ids[d] for d in doc], "at": start - begins[doc], "key": keys[at, column].view(np.int64),
+                    "around": [data[a:b].tobytes().rstrip(b"\0") for a, b in zip(low, high)],
+                })
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     hits = texts.mapInPandas(search, f"id {id_type}, at long, key long, around binary")

@@ -35,7 +35,11 @@ def byte_characters() -> list[str]:
 
 
 class MergeAutomaton:
-    """Accepts each word's byte-pair encoding and no other split of it."""
+    """Accepts each word's byte-pair encoding and no other split of it.
+
+    Every merged token must be the encoding of its own text, as in any merge
+    list that was learned from words.
+    """
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
         made = {a + b for a, b in merges}
