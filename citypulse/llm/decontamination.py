@@ -25,7 +25,7 @@ from citypulse.llm.graph import materialize
 
 MAX_EDITS = 0.2  # share of an item's length
 WALK = 24  # characters that a walk covers at most; it takes twice as many steps
-KEYS, PLACES = 4, 12  # keys per walk and places sampled for each
+KEYS, PLACES = 4, 16  # keys per walk and places sampled for each
 WORDS = 4  # of so many words in a row, one at least begins a walk
 FILTER_BITS = 24  # a fixed-size filter of the items' keys spares most others the join
 BLOCK_BYTES = 1 << 20
