@@ -28,17 +28,17 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     ``lines`` has ``line``, ``site`` and ``at``; rows without a site don't add to
     the spread.  Returns ``(line, first)`` with the least ``at``.
     """
-    # A line on that many sites occurs at least as often; the others need no sketch.
-    often = lines.groupBy("line").agg(F.count("site").alias("n"), F.min("at").alias("first")).where(F.col("n") >= min_sites)
-    seen = lines.join(often.select("line"), "line")
-    spread = seen.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
+    # One pass for all lines: sketches combine within each task before the shuffle, also those of a very common line.
+    sketch = F.hll_sketch_agg("site", F.lit(SKETCH_BITS))
+    spread = lines.groupBy("line").agg(F.count("site").alias("n"), F.min("at").alias("first"), F.hll_sketch_estimate(sketch).alias("sites"))
     near = F.abs(F.col("sites") - min_sites) <= F.greatest(F.lit(1.0), F.lit(min_sites * NEAR))
-    spread = materialize(spread.withColumn("near", near).where("near or sites >= %d" % min_sites))
+    spread = spread.where(F.col("n") >= min_sites).withColumn("near", near)
+    spread = materialize(spread.where(F.col("near") | (F.col("sites") >= min_sites)))
     exact = (
-        seen.join(spread.where("near").select("line"), "line").select("line", "site").distinct()
-        .groupBy("line").agg(F.count("site").alias("sites")).where(F.col("sites") >= min_sites)
+        lines.join(spread.where("near").select("line", "first"), "line").select("line", "first", "site").distinct()
+        .groupBy("line", "first").agg(F.count("site").alias("sites")).where(F.col("sites") >= min_sites)
     )
-    return often.join(spread.where("not near").select("line").unionByName(exact.select("line")), "line").select("line", "first")
+    return spread.where("not near").select("line", "first").unionByName(exact.select("line", "first"))
 
 
 def remove_widespread_lines(
