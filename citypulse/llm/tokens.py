@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNKS_KEPT = 500_000  # encoded pieces of text a worker remembers before it starts anew
+CHUNKS_KEPT = 200_000  # encoded pieces of text a worker remembers before it starts anew
 
 
 def byte_characters() -> list[str]:
