@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNKS_KEPT = 200_000  # encoded pieces of text a worker remembers before it starts anew
+CHUNKS_KEPT = 300_000  # encoded pieces of text a worker remembers at most
 
 
 def byte_characters() -> list[str]:
@@ -45,7 +45,9 @@ class MergeAutomaton:
         made = {a + b for a, b in merges}
         size = max(vocabulary.values(), default=-1) + 1
         self.ids = vocabulary
-        self.longest = max(map(len, vocabulary), default=1)
+        self._reach: dict[str, int] = {}  # length of the longest token that begins with these three characters
+        for token in vocabulary:
+            self._reach[token[:3]] = max(len(token), self._reach.get(token[:3], 0))
         self.target = [0] * size  # the state that each token's arcs lead to
         self._parent, self._blocked = [0], [-1]  # state 0 blocks nothing
         longer: list[list[int]] = [[] for _ in range(size)]  # tokens that start with this one
@@ -114,7 +116,7 @@ class MergeAutomaton:
         path: list[tuple[int, int, int, int]] = []  # place, state, token, and how far it reaches
         place, state, stop, dead = 0, 0, size, set()
         while place < size:
-            stop = min(stop, place + self.longest)
+            stop = min(stop, place + self._reach.get(spelled[place : place + 3], 2))
             while stop > place:
                 token = self.ids.get(spelled[place:] if stop == size else spelled[place:stop])
                 if token is not None:
@@ -136,7 +138,9 @@ class MergeAutomaton:
 class WordTokenizer(dict):
     """A byte-level vocabulary with word ends, read from the text of its JSON file.
 
-    As a dict it remembers the packed token ids of text between blanks.
+    As a dict it remembers the packed token ids of text between blanks.  When half
+    of ``CHUNKS_KEPT`` pieces are there they become the older half, from which those
+    that are met again return; so frequent pieces stay and memory is bounded.
     """
 
     def __init__(self, definition: str):
@@ -151,15 +155,19 @@ class WordTokenizer(dict):
         self._split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._bytes = byte_characters()
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        words = self._split.findall(chunk)
-        if words == [chunk]:
-            spelled = "".join([self._bytes[b] for b in chunk.encode()])
-            packed = array("i", self.automaton.encode(spelled, self.word_end)).tobytes()
-        else:
-            packed = b"".join([self[word] for word in words])
-        if len(self) >= CHUNKS_KEPT:
+        packed = self._older.get(chunk)
+        if packed is None:
+            words = self._split.findall(chunk)
+            if words == [chunk]:
+                spelled = chunk if chunk.isascii() and chunk.isalnum() else "".join([self._bytes[b] for b in chunk.encode()])
+                packed = array("i", self.automaton.encode(spelled, self.word_end)).tobytes()
+            else:
+                packed = b"".join([self[word] for word in words])
+        if len(self) >= CHUNKS_KEPT // 2:
+            self._older = dict(self)
             self.clear()
         self[chunk] = packed
         return packed
