@@ -28,6 +28,7 @@ def counter_deltas(
     out: str = "delta",
     bucket: str | None = "month",
     spans: Sequence[tuple[_dt.date, _dt.date]] | None = None,
+    since: str | None = None,
 ) -> DataFrame:
     """Each reading minus the same device's previous reading; NULL for its first.
 
@@ -45,11 +46,14 @@ def counter_deltas(
     overlap one of them.  Whole buckets are kept and predecessors still come
     from the whole history, so every returned increment is exact, while only
     the kept buckets' readings are shuffled and sorted for the window.
+
+    ``since`` names an added column with the previous reading's ``order`` value.
     """
     keys = list(keys)
     if bucket is None:
         w = Window.partitionBy(*keys).orderBy(order, value)
-        whole = readings.withColumn(out, F.col(value) - F.lag(value).over(w))
+        added = {out: F.col(value) - F.lag(value).over(w)} | ({since: F.lag(order).over(w)} if since else {})
+        whole = readings.withColumns(added)
         if spans:
             return whole.where(_any([F.to_date(order).between(F.lit(a), F.lit(z)) for a, z in spans]))
         return whole
@@ -63,16 +67,18 @@ def counter_deltas(
     if spans:
         r = history.where(_any([_bucket_overlaps(b, bucket, a, z) for a, z in spans]))
     w = Window.partitionBy(*keys, b).orderBy(order, value)
-    r = r.withColumn("_prev", F.lag(value).over(w))
+    r = r.withColumns({"_prev": F.lag(value).over(w)} | ({"_before": F.lag(order).over(w)} if since else {}))
 
     # The last reading of each (device, bucket) in (time, value) order, from a
     # hash aggregate that combines map-side: no second shuffle of raw rows.
     micros = _wall_clock_micros(F.col(order))
-    ends = history.groupBy(*keys, b).agg(F.max(_order_key(micros, F.col(value))).alias("_k"), F.max(micros).alias("_m"))
+    ends = history.groupBy(*keys, b).agg(
+        F.max(_order_key(micros, F.col(value))).alias("_k"), F.max(micros).alias("_m"), F.max(order).alias("_last")
+    )
     last = (F.col("_k") - F.col("_m").cast(_KEY) * _shift() - _offset()).cast("bigint")
     # One row per device and bucket, so the window per device is small.
     wb = Window.partitionBy(*keys).orderBy(b)
-    edges = ends.select(*keys, b, F.lag(last).over(wb).alias("_edge"))
+    edges = ends.select(*keys, b, F.lag(last).over(wb).alias("_edge"), F.lag("_last").over(wb).alias("_edge_time"))
     if spans:
         edges = edges.where(_any([_bucket_overlaps(b, bucket, a, z) for a, z in spans]))
     # Device keys and buckets are never NULL here, so a plain equi-join on the
@@ -81,6 +87,7 @@ def counter_deltas(
     return joined.select(
         *[F.col(c) for c in readings.columns],
         (F.col(value) - F.coalesce(F.col("_prev"), F.col("_edge"))).alias(out),
+        *([F.coalesce("_before", "_edge_time").alias(since)] if since else []),
     )
 
 

@@ -8,13 +8,14 @@ holds a large share of all rows adds one partial row per task, not a hot key.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions.dates import Period, parse_mdy_date, parse_pickup_time, text_date_prefilter
-from citypulse.operators.counters import plausible
+from citypulse.operators.counters import DEVICE_KEY, counter_deltas, plausible
 from citypulse.operators.events import NYC_HUBS, clean_code, touches
 from citypulse.plans.series import (
     LONG_BASELINE,
@@ -27,6 +28,7 @@ from citypulse.plans.series import (
     hire_pickups,
     reading_deltas,
     ridership_daily,
+    timed_readings,
 )
 from citypulse.sources.tables import read_table
 
@@ -348,3 +350,34 @@ def hub_route_recovery(spark: SparkSession, tables: str) -> DataFrame:
     return counted.withColumn(
         "share", F.when(F.col("flights2019") > 0, F.col("flights2020") / F.col("flights2019"))
     )
+
+
+def _wall_clock_seconds(time: Column) -> Column:
+    return F.unix_date(F.to_date(time)).cast("bigint") * 86400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+
+
+def ridership_hourly_spread(spark: SparkSession, tables: str) -> DataFrame:
+    """Turnstile entries per clock hour, March to October of both years.
+
+    Each plausible increment is spread evenly over the time since the device's
+    previous reading, so an hour gets its part even when the device reports later.
+    """
+    readings = timed_readings(read_table(spark, tables, "turnstile_readings"))
+    deltas = counter_deltas(readings, DEVICE_KEY, "reading_time", "entries", since="since")
+    kept = plausible(deltas, "delta", PLAUSIBLE_LOW, PLAUSIBLE_HIGH)
+    kept = kept.where(_in_either(lambda p: (F.to_date("since") <= p.end) & (F.to_date("reading_time") >= p.start)))
+    kept = kept.select("delta", _wall_clock_seconds(F.col("since")).alias("start"), _wall_clock_seconds(F.col("reading_time")).alias("end"))
+    first = F.floor(F.col("start") / 3600)
+    hours = F.sequence(first, F.greatest(first, F.floor((F.col("end") - 1) / 3600)))
+    spread = kept.withColumn("clock", F.explode(hours))
+    covered = F.least("end", (F.col("clock") + 1) * 3600) - F.greatest("start", F.col("clock") * 3600)
+    part = F.when(F.col("end") > F.col("start"), F.col("delta") * covered / (F.col("end") - F.col("start"))).otherwise(F.col("delta"))
+    per_hour = spread.groupBy("clock").agg(F.sum(part).alias("entries"))
+    dated = per_hour.select(
+        F.date_from_unix_date(F.floor(F.col("clock") / 24).cast("int")).alias("date"), F.pmod("clock", F.lit(24)).cast("int").alias("hour"), "entries"
+    )
+    return dated.where(_in_either(lambda p: p.contains("date")))
+
+
+def _in_either(test: Callable[[Period], Column]) -> Column:
+    return test(LONG_BASELINE) | test(LONG_CURRENT)

@@ -16,6 +16,7 @@ checkpointed (it is a few hundred rows) and both outputs are cut from it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from citypulse.plans.series import (
     taxi_daily,
 )
 from citypulse.sources.tables import read_table, table_path
-from citypulse.sources.text import read_series, write_series
-from citypulse.workspace import checkpoint_dir, completed, record_done, stable_dir
+from citypulse.sources.text import import_text, read_series, write_series
+from citypulse.workspace import checkpoint_dir, completed, new_output_dir, record_done, stable_dir
 
 # Series names of the eight outputs: mode and year.
 SERIES_OF_MODE = {
@@ -119,3 +120,8 @@ def mobility_refresh_all(spark: SparkSession, tables: str, output: str | None =
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def refresh_from_text(spark: SparkSession, files: Mapping[str, str | Sequence[str]]) -> DataFrame:
+    """The eight daily series built from published text files, given per raw table."""
+    return mobility_refresh_all(spark, import_text(spark, files, new_output_dir(spark, "text_import")))

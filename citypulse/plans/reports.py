@@ -8,6 +8,8 @@ every step after them is cheap.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +21,12 @@ from citypulse.plans.records import CASES_TOTAL_LABEL
 from citypulse.plans.series import (
     LONG_BASELINE,
     LONG_CURRENT,
+    SERIES_BUILDERS,
     SERIES_SCHEMAS,
     cases_indicator,
-    flights_series_baseline,
-    flights_series_current,
-    hire_series_baseline,
-    hire_series_current,
     ridership_daily,
     ridership_series_current,
     taxi_series_baseline,
-    taxi_series_current,
 )
 from citypulse.sources.tables import read_table
 from citypulse.sources.text import read_series, write_series
@@ -47,15 +45,23 @@ def _calendar(current, baseline, cur_date, cur_val, base_date, base_val, carry=(
     return align_calendar(current, baseline, CURRENT_YEAR, cur_date, cur_val, base_date, base_val, carry, how)
 
 
-def _ridership_both_years(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+#: Gives a daily series by its name, with the columns of ``SERIES_SCHEMAS``.
+Series = Callable[[str], DataFrame]
+
+
+def _built(spark: SparkSession, tables: str) -> Series:
+    return lambda name: SERIES_BUILDERS[name](spark, tables)
+
+
+def _ridership_both_years(spark: SparkSession, tables: str) -> Series:
     """Both years' daily entries, counted together once and saved, as the readings are costly to sort."""
     checkpoint_dir(spark)
     daily = ridership_daily(read_table(spark, tables, "turnstile_readings"), [LONG_BASELINE, LONG_CURRENT]).checkpoint()
     current = with_indicator(daily.where(LONG_CURRENT.contains("date")), cases_indicator(spark, tables))
-    return (
-        current.select(F.col("date").alias("date2020"), F.col("count").alias("count2020"), "positive"),
-        daily.where(LONG_BASELINE.contains("date")).select("date", F.col("count").alias("count2019")),
-    )
+    return {
+        "mta_2020": current.select(F.col("date").alias("date2020"), F.col("count").alias("count2020"), "positive"),
+        "mta_2019": daily.where(LONG_BASELINE.contains("date")).select("date", F.col("count").alias("count2019")),
+    }.__getitem__
 
 
 # ---------------------------------------------------------------- alignment
@@ -64,7 +70,7 @@ def _ridership_both_years(spark: SparkSession, tables: str) -> tuple[DataFrame,
 def flights_align_calendar(spark: SparkSession, tables: str) -> DataFrame:
     """2020 and 2019 daily hub flights side by side, paired by month and day."""
     return _calendar(
-        flights_series_current(spark, tables), flights_series_baseline(spark, tables),
+        _built(spark, tables)("flight_2020"), _built(spark, tables)("flight_2019"),
         "date2020", "count2020", "date", "count2019", ["positive"],
     )
 
@@ -72,7 +78,7 @@ def flights_align_calendar(spark: SparkSession, tables: str) -> DataFrame:
 def flights_align_position(spark: SparkSession, tables: str) -> DataFrame:
     """2020 and 2019 daily hub flights side by side, paired by rank of date."""
     return align_position(
-        flights_series_current(spark, tables), flights_series_baseline(spark, tables),
+        _built(spark, tables)("flight_2020"), _built(spark, tables)("flight_2019"),
         "date2020", "count2020", "date", "count2019", ["positive"],
     )
 
@@ -80,56 +86,80 @@ def flights_align_position(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- year over year
 
 
-def flights_yoy(spark: SparkSession, tables: str) -> DataFrame:
+def flights_yoy_table(series: Series) -> DataFrame:
     """Hub flights 2020 against 2019 by calendar day, long form (date, year, count)."""
-    a = flights_align_calendar(spark, tables)
+    a = _calendar(series("flight_2020"), series("flight_2019"), "date2020", "count2020", "date", "count2019")
     return to_long(a, ["date"], {FLIGHT_LABELS[0]: "current", FLIGHT_LABELS[1]: "baseline"}, "year", "count", "bigint")
 
 
-def ridership_yoy(spark: SparkSession, tables: str) -> DataFrame:
+def flights_yoy(spark: SparkSession, tables: str) -> DataFrame:
+    """Hub flights 2020 against 2019 by calendar day, long form (date, year, count)."""
+    return flights_yoy_table(_built(spark, tables))
+
+
+def ridership_yoy_table(series: Series) -> DataFrame:
     """Turnstile entries 2020 against 2019 by calendar day, long form (date, year, count)."""
-    current, baseline = _ridership_both_years(spark, tables)
-    a = _calendar(current, baseline, "date2020", "count2020", "date", "count2019")
+    a = _calendar(series("mta_2020"), series("mta_2019"), "date2020", "count2020", "date", "count2019")
     return to_long(a, ["date"], {RIDERSHIP_LABELS[0]: "current", RIDERSHIP_LABELS[1]: "baseline"}, "year", "count", "bigint")
 
 
-def fhv_yoy_with_cases(spark: SparkSession, tables: str) -> DataFrame:
+def ridership_yoy(spark: SparkSession, tables: str) -> DataFrame:
+    """Turnstile entries 2020 against 2019 by calendar day, long form (date, year, count)."""
+    return ridership_yoy_table(_ridership_both_years(spark, tables))
+
+
+def fhv_yoy_with_cases_table(series: Series) -> DataFrame:
     """For-hire trips 2020 and 2019 with cumulative cases as a third series, long form."""
     a = _calendar(
-        hire_series_current(spark, tables), hire_series_baseline(spark, tables),
+        series("fhv_2020"), series("fhv_2019"),
         "date2020", "count2020", "date2019", "count2019", ["positive"],
     )
     values = {TRIP_LABELS[0]: "current", TRIP_LABELS[1]: "baseline", CASES_TOTAL_LABEL: "positive"}
     return to_long(a, ["date"], values, "type", "number", "bigint")
 
 
-def taxi_yoy_with_cases(spark: SparkSession, tables: str) -> DataFrame:
+def fhv_yoy_with_cases(spark: SparkSession, tables: str) -> DataFrame:
+    """For-hire trips 2020 and 2019 with cumulative cases as a third series, long form."""
+    return fhv_yoy_with_cases_table(_built(spark, tables))
+
+
+def taxi_yoy_with_cases_table(series: Series) -> DataFrame:
     """Yellow-taxi trips 2020 and 2019 with cumulative cases as a third series, long form."""
     a = _calendar(
-        taxi_series_current(spark, tables), taxi_series_baseline(spark, tables),
+        series("taxi_2020"), series("taxi_2019"),
         "date2020", "count2020", "date2019", "count2019", ["positive"],
     )
     values = {TRIP_LABELS[0]: "current", TRIP_LABELS[1]: "baseline", CASES_TOTAL_LABEL: "positive"}
     return to_long(a, ["date"], values, "type", "number", "bigint")
 
 
-def passengers_yoy(spark: SparkSession, tables: str) -> DataFrame:
+def taxi_yoy_with_cases(spark: SparkSession, tables: str) -> DataFrame:
+    """Yellow-taxi trips 2020 and 2019 with cumulative cases as a third series, long form."""
+    return taxi_yoy_with_cases_table(_built(spark, tables))
+
+
+def passengers_yoy_table(series: Series) -> DataFrame:
     """Mean passengers per taxi trip, 2020 against 2019 by calendar day, long form."""
     a = _calendar(
-        taxi_series_current(spark, tables), taxi_series_baseline(spark, tables),
+        series("taxi_2020"), series("taxi_2019"),
         "date2020", "avg2020", "date2019", "avg2019",
     )
     values = {PASSENGER_LABELS[0]: "current", PASSENGER_LABELS[1]: "baseline"}
     return to_long(a, ["date"], values, "type", "number", "double")
 
 
+def passengers_yoy(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean passengers per taxi trip, 2020 against 2019 by calendar day, long form."""
+    return passengers_yoy_table(_built(spark, tables))
+
+
 # ---------------------------------------------------------------- against cases
 
 
-def flights_vs_cases(spark: SparkSession, tables: str) -> DataFrame:
+def flights_vs_cases_table(series: Series) -> DataFrame:
     """Per 2020 day: hub flights in 2020 and on the same calendar day of 2019, and cumulative cases."""
     a = _calendar(
-        flights_series_current(spark, tables), flights_series_baseline(spark, tables),
+        series("flight_2020"), series("flight_2019"),
         "date2020", "count2020", "date", "count2019", ["positive"], how="left",
     )
     return a.select(
@@ -137,28 +167,52 @@ def flights_vs_cases(spark: SparkSession, tables: str) -> DataFrame:
     ).orderBy("positive", "date")
 
 
-def ridership_vs_cases(spark: SparkSession, tables: str) -> DataFrame:
+def flights_vs_cases(spark: SparkSession, tables: str) -> DataFrame:
+    """Per 2020 day: hub flights in 2020 and on the same calendar day of 2019, and cumulative cases."""
+    return flights_vs_cases_table(_built(spark, tables))
+
+
+def ridership_vs_cases_table(series: Series) -> DataFrame:
     """Per 2020 day: turnstile entries in 2020 and on the same calendar day of 2019, and cumulative cases."""
-    current, baseline = _ridership_both_years(spark, tables)
-    a = _calendar(current, baseline, "date2020", "count2020", "date", "count2019", ["positive"], how="left")
+    a = _calendar(series("mta_2020"), series("mta_2019"), "date2020", "count2020", "date", "count2019", ["positive"], how="left")
     return a.select(
         "date", F.col("current").alias("count2020"), F.col("baseline").alias("count2019"), "positive"
     ).orderBy("positive", "date")
 
 
+def ridership_vs_cases(spark: SparkSession, tables: str) -> DataFrame:
+    """Per 2020 day: turnstile entries in 2020 and on the same calendar day of 2019, and cumulative cases."""
+    return ridership_vs_cases_table(_ridership_both_years(spark, tables))
+
+
+def fhv_vs_cases_table(series: Series) -> DataFrame:
+    """For-hire trips per 2020 day next to cumulative cases, ordered by case count."""
+    return series("fhv_2020").orderBy("positive", "date2020")
+
+
 def fhv_vs_cases(spark: SparkSession, tables: str) -> DataFrame:
     """For-hire trips per 2020 day next to cumulative cases, ordered by case count."""
-    return hire_series_current(spark, tables).orderBy("positive", "date2020")
+    return fhv_vs_cases_table(_built(spark, tables))
+
+
+def taxi_vs_cases_table(series: Series) -> DataFrame:
+    """Taxi trips and mean passengers per 2020 day next to cumulative cases, ordered by case count."""
+    return series("taxi_2020").orderBy("positive", "date2020")
 
 
 def taxi_vs_cases(spark: SparkSession, tables: str) -> DataFrame:
     """Taxi trips and mean passengers per 2020 day next to cumulative cases, ordered by case count."""
-    return taxi_series_current(spark, tables).orderBy("positive", "date2020")
+    return taxi_vs_cases_table(_built(spark, tables))
+
+
+def passengers_vs_cases_table(series: Series) -> DataFrame:
+    """Mean passengers per taxi trip per 2020 day next to cumulative cases, ordered by case count."""
+    return series("taxi_2020").select("date2020", "avg2020", "positive").orderBy("positive", "date2020")
 
 
 def passengers_vs_cases(spark: SparkSession, tables: str) -> DataFrame:
     """Mean passengers per taxi trip per 2020 day next to cumulative cases, ordered by case count."""
-    return taxi_series_current(spark, tables).select("date2020", "avg2020", "positive").orderBy("positive", "date2020")
+    return passengers_vs_cases_table(_built(spark, tables))
 
 
 # ---------------------------------------------------------------- weekday profile
@@ -169,9 +223,14 @@ def ridership_weekday_totals(spark: SparkSession, tables: str) -> DataFrame:
     return weekday_totals(ridership_series_current(spark, tables), "date2020", "count2020")
 
 
+def ridership_weekday_profile_table(series: Series) -> DataFrame:
+    """Mean daily 2020 turnstile entries per month and weekday, labelled, in calendar order."""
+    return weekday_profile(series("mta_2020"), "date2020", "count2020", "avg_ridership")
+
+
 def ridership_weekday_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Mean daily 2020 turnstile entries per month and weekday, labelled, in calendar order."""
-    return weekday_profile(ridership_series_current(spark, tables), "date2020", "count2020", "avg_ridership")
+    return ridership_weekday_profile_table(_built(spark, tables))
 
 
 def weekday_profile_head(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:

@@ -58,13 +58,15 @@ MODE_PERIODS = {
 # ---------------------------------------------------------------- row level
 
 
-def taxi_pickups(yellow: DataFrame, periods: Sequence[Period] | None = None) -> DataFrame:
-    """(pickup_date, passenger_count) of trips with a valid pickup, optionally in periods."""
+def taxi_pickups(
+    yellow: DataFrame, periods: Sequence[Period] | None = None, columns: Sequence[str] = ("passenger_count",)
+) -> DataFrame:
+    """``pickup_date`` and ``columns`` of trips with a valid pickup, optionally in periods."""
     text = F.col("tpep_pickup_datetime")
-    df = yellow.select("tpep_pickup_datetime", "passenger_count")
+    df = yellow.select("tpep_pickup_datetime", *columns)
     if periods:
         df = df.where(_any([text_date_prefilter(text, p) for p in periods]))
-    df = df.select(parse_pickup_date(text).alias("pickup_date"), "passenger_count", "tpep_pickup_datetime")
+    df = df.select(parse_pickup_date(text).alias("pickup_date"), *columns, "tpep_pickup_datetime")
     if periods:
         return df.where(_any([p.contains("pickup_date") for p in periods]))
     return df.where(F.col("pickup_date").isNotNull())

@@ -9,7 +9,7 @@ with functions that give NULL instead of failing on a malformed value.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citypulse.functions.dates import parse_loose_date
+from citypulse.functions.numbers import to_count, to_measure
+from citypulse.sources.tables import RAW_SCHEMAS, table_path
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
@@ -28,12 +30,39 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[
     """
     if isinstance(paths, str):
         paths = [paths]
-    df = spark.read.csv(list(paths), header=True, inferSchema=False, enforceSchema=False)
+    # Any null value but "" keeps quoted empty text apart from an empty field.
+    df = spark.read.csv(
+        list(paths), header=True, inferSchema=False, enforceSchema=False, escape='"', nullValue="\0", emptyValue="", recursiveFileLookup=True
+    )
     if columns is not None:
         df = df.select(*[F.col(f"`{c}`") for c in columns])
     return df
 
 
+def read_text_table(spark: SparkSession, paths: str | Sequence[str], name: str) -> DataFrame:
+    """Published text files of the raw table ``name`` with that table's columns and types.
+
+    Empty fields are NULL and quoted empty ones empty text; white space stays.
+    Numbers that can't be read become NULL.  A field can't hold a line break, so
+    that large files can be read in pieces.
+    """
+    convert = {"string": F.col, "bigint": to_count, "double": to_measure, "int": lambda c: to_count(c).try_cast("int")}
+    columns = RAW_SCHEMAS[name]
+    text = read_csv(spark, paths, [c for c, _ in columns])
+    return text.select(*[convert[t.simpleString()](c).alias(c) for c, t in columns])
+
+
+def import_text(spark: SparkSession, files: Mapping[str, str | Sequence[str]], tables: str) -> str:
+    """Save text files as Parquet tables in the new folder ``tables``, from which every job can start.
+
+    ``files`` gives the files or folders of each raw table; how rows are spread
+    over them doesn't matter.
+    """
+    for name, paths in files.items():
+        read_text_table(spark, paths, name).write.parquet(table_path(tables, name))
+    return tables
+
+
 def union_all(*dfs: DataFrame, by_name: bool = True) -> DataFrame:
     """UNION ALL of many tables, keeping duplicates; by column name unless told otherwise."""
     if not dfs:
@@ -58,8 +87,8 @@ def read_indicator_csv(
     raw = read_csv(spark, path, [date, total, increase])
     return raw.select(
         parse_loose_date(F.col(f"`{date}`")).alias("date"),
-        F.col(f"`{total}`").try_cast("bigint").alias("positive"),
-        F.col(f"`{increase}`").try_cast("bigint").alias("positive_increase"),
+        to_count(F.col(f"`{total}`")).alias("positive"),
+        to_count(F.col(f"`{increase}`")).alias("positive_increase"),
     )
 
 

@@ -4,7 +4,8 @@ import datetime as dt
 
 import pytest
 
-from citypulse.sources.text import read_csv, read_indicator_csv, read_series, union_all, write_series
+from citypulse.sources.tables import read_table
+from citypulse.sources.text import import_text, read_csv, read_indicator_csv, read_series, union_all, write_series
 
 D = dt.date
 
@@ -55,3 +56,16 @@ def test_series_round_trip_keeps_nulls_and_refuses_overwrite(spark, tmp_path):
 def test_unpadded_dates_read_as_dates(spark, tmp_path):
     path = write(tmp_path / "s.csv", "date,count2019\n2019-3-1,7\n")
     assert [tuple(r) for r in read_series(spark, path, "date date, count2019 bigint").collect()] == [(D(2019, 3, 1), 7)]
+
+
+def test_imported_text_keeps_nulls_blanks_and_types(spark, tmp_path):
+    # Made-up flights: padded, quoted, empty and missing texts, and numbers that can't be read.
+    names = "callsign,number,icao24,registration,typecode,origin,destination,firstseen,lastseen,day,latitude_1,longitude_1,altitude_1,latitude_2,longitude_2,altitude_2"
+    for month, line in {"01": '"A ""B"" ",,abc,"",B738,KJFK ,, KLGA,,2019-03-01,1.5,x,,,,', "02": ",,,,,,,,,,,,,,,-2"}.items():
+        folder = tmp_path / "flights" / f"month={month}"
+        folder.mkdir(parents=True)
+        (folder / "part.csv").write_text(f"{names}\n{line}\n")
+    saved = import_text(spark, {"flight_list": str(tmp_path / "flights")}, str(tmp_path / "tables"))
+    got = sorted((tuple(r) for r in read_table(spark, saved, "flight_list").collect()), key=str)
+    first = ('A "B" ', None, "abc", "", "B738", "KJFK ", None, " KLGA", None, "2019-03-01", 1.5, None, None, None, None, None)
+    assert got == [first, (*[None] * 15, -2.0)]
