@@ -1,34 +1,36 @@
-"""Find benchmark items inside documents, also with small edits.
-
-Edit distance is mapped to Hamming distance by the CGK embedding: a walk reads a
-text character by character and, by a random bit for each step and character,
-stays or moves on, so that two texts with few edits fall into step again soon.
-Keys sample a few places of the embedding; texts a small Hamming distance apart
-agree on some of several keys.  The walks begin at word starts chosen by content
-(the least hash among any four words in a row), so documents and items choose
-alike, and an item gets many short walks, of which one at least is likely to miss
-all edits but a few.  Around what shares a key, a window of the item's size is
-verified by exact edit distance.
+"""Find benchmark items inside documents, also with edits.
+
+An edited copy still has some pieces of its item unchanged.  All pieces of a fixed
+length are taken from each item and looked up at every place of the documents.  The
+length follows from how likely a copy with the most edits allowed keeps one such
+piece, so short items get shorter pieces.  Where a piece is found, up to 64
+characters of the item around it are compared with the document, many places at a
+time; where they are alike, the whole item is verified by exact edit distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache, reduce
+from math import comb
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citypulse.llm.graph import materialize
-
 MAX_EDITS = 0.2  # share of an item's length
-WALK = 24  # characters that a walk covers at most; it takes twice as many steps
-KEYS, PLACES = 4, 16  # keys per walk and places sampled for each
-WORDS = 4  # of so many words in a row, one at least begins a walk
-FILTER_BITS = 24  # a fixed-size filter of the items' keys spares most others the join
+RECALL = 0.98  # least share of copies with the most edits, at random places, that keep a piece
+LONGEST_PIECE = 12  # pieces have an even length
+LEAST_LENGTH, LEAST_WORDS = 24, 4  # of items that are searched for
+PART, STRIDE = 64, 32  # characters of an item that are compared first, and how far apart such parts begin
+PART_EDITS = 1.5  # a part may have so many times the share of edits allowed for the item
+SHIFT = 12  # characters by which edits may move a part's begin
+FILTER_BITS = 20
 BLOCK_BYTES = 1 << 20
+CHUNK = 1 << 15  # places handled at a time, which fit a processor's cache
+ITEM_BYTES = 1 << 22  # items searched for in one pass over the documents
+GAP = bytes(2 * PART)  # between texts
 
 _PLAIN = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
 
@@ -38,67 +40,142 @@ def plain_text(text: str | None) -> bytes:
     return b" ".join((text or "").encode("utf-8", "replace").translate(_PLAIN).split())
 
 
-def walk_starts(data: np.ndarray) -> np.ndarray:
-    """Word starts that begin a walk; ``data`` has words separated by blanks or zeros."""
-    word = data > 0x20
-    starts = np.flatnonzero(word[1:] & ~word[:-1]) + 1
-    if word[0]:
-        starts = np.concatenate([[0], starts])
-    if len(starts) < WORDS:
-        return starts[:0]
-    begins = np.zeros(len(starts), np.uint64)
-    for i in range(6):
-        begins = begins * np.uint64(0x100000001B3) + data[np.minimum(starts + i, len(data) - 1)]
-    begins = begins * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-    least = np.lib.stride_tricks.sliding_window_view(begins.astype(np.uint32), WORDS).argmin(axis=1)
-    return starts[np.unique(least + np.arange(len(least)))]
-
-
-def walk_keys(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Sampled keys of the embeddings from ``starts``, one column per key; ``data`` ends in ``2 * WALK`` zeros."""
-    random = np.random.default_rng(WALK)
-    moves = random.integers(0, 2, (2 * WALK, 256), np.int64)
-    sampled = [set(random.choice(2 * WALK, PLACES, replace=False).tolist()) for _ in range(KEYS)]
-    keys = np.zeros((KEYS, len(starts)), np.uint64)
-    at = starts.copy()
-    for step in range(2 * WALK):
-        read = data[at]
-        for key, places in zip(keys, sampled):
-            if step in places:
-                key *= np.uint64(0x9E3779B97F4A7C15)
-                key ^= key >> np.uint64(29)
-                key += read
-        at += moves[step][read]
-    keys *= np.uint64(0xD6E8FEB86659FD93)
-    return (keys + np.arange(KEYS, dtype=np.uint64)[:, None]).T
-
-
-def _item_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        rows = []
-        for item, text in zip(frame["item"], frame["text"]):
-            plain = plain_text(text)
-            data = np.frombuffer(plain + bytes(2 * WALK), np.uint8)
-            starts = walk_starts(data)
-            starts = starts[starts + WALK <= len(plain)]
-            keys = walk_keys(data, starts).view(np.int64)
-            rows += [(item, plain, int(s), int(k)) for s, ks in zip(starts, keys) for k in ks]
-        yield pd.DataFrame(rows, columns=["item", "plain", "offset", "key"])
+@lru_cache(None)
+def piece_length(length: int, edits: int) -> int:
+    """Greatest even length of which ``RECALL`` of the copies with ``edits`` at random places keep a piece."""
+    if length > 1000:  # longer items keep longer pieces
+        length, edits = 1000, -(-edits * 1000 // length)
+    for size in range(min(LONGEST_PIECE, length // 2 * 2), 2, -2):
+        # Ways to place the edits so that all stretches between them are shorter than the piece.
+        ways = sum((-1) ** j * comb(edits + 1, j) * comb(length - j * size, edits) for j in range((length - edits) // size + 1))
+        if ways <= (1 - RECALL) * comb(length, edits):
+            return size
+    return 2
+
+
+def _pairs(data: np.ndarray) -> np.ndarray:
+    wide = data.astype(np.uint64)
+    return (wide[:-1] << np.uint64(8)) + wide[1:]
+
+
+def _lengthened(keys: np.ndarray | np.uint64, pairs: np.ndarray, at: np.ndarray | slice, size: int, to: int) -> np.ndarray:
+    """Keys of the pieces of length ``to`` that begin at ``at``, from those of length ``size``."""
+    for more in range(size, to, 2):
+        next_pairs = pairs[at.start + more : at.stop + more] if isinstance(at, slice) else pairs[at + more]
+        keys = (keys + next_pairs) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(32)
+    return keys
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys & np.uint64((1 << FILTER_BITS) - 1)).view(np.int64)
+
+
+class ItemIndex:
+    """Items with the places of their pieces, sorted by key, and bit masks of their parts."""
+
+    def __init__(self, items: list, texts: list[str], max_edits: float) -> None:
+        found = [(item, plain) for item, plain in zip(items, map(plain_text, texts)) if self.searched(plain)]
+        self.items, self.plain = [f[0] for f in found], [f[1] for f in found]
+        self.edits = [int(len(p) * max_edits) for p in self.plain]
+        lengths = [piece_length(len(p), e) for p, e in zip(self.plain, self.edits)]
+        self.sizes = sorted(set(lengths))
+        self.listed = np.zeros(1 << FILTER_BITS, bool)  # spares most places the search among all keys
+        pieces, masks, heights, most = [], [], [], []
+        for number, (plain, edits, size) in enumerate(zip(self.plain, self.edits, lengths)):
+            pairs, at = _pairs(np.frombuffer(plain, np.uint8)), np.arange(len(plain) - size + 1)
+            begun = _lengthened(np.uint64(0), pairs, at, 0, self.sizes[0])
+            self.listed[_slots(begun)] = True
+            keys = _lengthened(begun, pairs, at, self.sizes[0], size)
+            begins = [*range(0, len(plain) - PART, STRIDE), max(0, len(plain) - PART)]
+            part = np.minimum(at // STRIDE, len(begins) - 1)
+            pieces.append((keys, np.full(len(keys), number), at, part + len(masks), at - np.array(begins)[part]))
+            for begin in begins:
+                mask = [0] * 32
+                for i, c in enumerate(plain[begin : begin + PART]):
+                    mask[c & 31] |= 1 << i
+                masks.append(mask)
+                heights.append(min(PART, len(plain)))
+                most.append(min(edits, int(heights[-1] * max_edits * PART_EDITS)))
+        columns = [np.concatenate(c) for c in zip(*pieces)] if pieces else [np.empty(0, np.uint64)] * 5
+        order = np.argsort(columns[0])
+        self.keys, self.first, self.count = np.unique(columns[0][order], return_index=True, return_counts=True)
+        (self.item, self.at, self.part, self.into) = (c[order].astype(np.int32) for c in columns[1:])
+        self.masks, self.heights, self.most = np.array(masks, np.uint64).reshape(-1, 32), np.array(heights, np.int64), np.array(most, np.int64)
+        self.listed[_slots(self.keys)] = True
+
+    @staticmethod
+    def searched(plain: bytes) -> bool:
+        return len(plain) >= LEAST_LENGTH and plain.count(b" ") >= LEAST_WORDS - 1
+
+    def places(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Where pieces of items stand in ``data`` and which pieces these are, in chunks."""
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        for begin in range(0, len(data) - LONGEST_PIECE, CHUNK) if len(self.keys) else ():
+            pairs = _pairs(data[begin : begin + CHUNK + LONGEST_PIECE])
+            keys, size = _lengthened(np.uint64(0), pairs, slice(0, len(pairs) + 1 - LONGEST_PIECE), 0, self.sizes[0]), self.sizes[0]
+            at = np.flatnonzero(self.listed[_slots(keys)])
+            keys = keys[at]
+            for longer in self.sizes:
+                keys, size = _lengthened(keys, pairs, at, size, longer), longer
+                likely = np.flatnonzero(self.listed[_slots(keys)])
+                key = np.minimum(np.searchsorted(self.keys, keys[likely]), len(self.keys) - 1)
+                same = self.keys[key] == keys[likely]
+                found.append((at[likely[same]] + begin, key[same]))
+        at, key = map(np.concatenate, zip(*found))
+        chunk = np.cumsum(self.count[key]) // CHUNK
+        for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(chunk)) + 1):
+            n = self.count[key[some]]
+            yield np.repeat(at[some], n), np.repeat(self.first[key[some]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+    def alike(self, data: np.ndarray, at: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether the parts around the pieces match with few edits (bit-parallel, as in ``edit_distance_within``)."""
+        part = self.part[piece]
+        masks, row, one = self.masks.ravel(), part.astype(np.int64) * 32, np.uint64(1)
+        last = (self.heights[part] - 1).astype(np.uint64)
+        up, down, now = np.full(len(at), ~np.uint64(0)), np.zeros(len(at), np.uint64), self.heights[part]
+        best, begin = now.copy(), at - self.into[piece] - SHIFT
+        for step in range(PART + 2 * SHIFT):
+            same = masks[row + (data[begin + step] & 31)]
+            across = (((same & up) + up) ^ up) | same
+            more, less = down | ~(across | up), up & across
+            now = now + (more >> last & one).view(np.int64) - (less >> last & one).view(np.int64)
+            np.minimum(best, now, out=best)
+            same |= down
+            more, less = more << one, less << one
+            up, down = less | ~(same | more), more & same
+        return best <= self.most[part]
+
+    def search(self, data: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(text, item, edits)`` of the items in the texts that begin at ``begins``."""
+        ends = np.append(begins[1:], len(data)) - len(GAP)
+        seen = set()
+        for at, piece in self.places(data):
+            good = self.alike(data, at, piece)
+            at, piece = at[good], piece[good]
+            text = np.searchsorted(begins, at, "right") - 1
+            seen.update(zip(text.tolist(), self.item[piece].tolist(), ((at - self.at[piece]) // PART).tolist()))
+        for text, item, place in seen:
+            plain, edits = self.plain[item], self.edits[item]
+            low, high = place * PART - edits, (place + 1) * PART + len(plain) + edits
+            around = data[max(low, begins[text]) : min(high, ends[text])].tobytes()
+            apart = edit_distance_within(plain, around)
+            if apart <= edits:
+                yield text, item, apart
 
 
 def _blocks(frame: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
-    """Plain texts joined into blocks with zeros after each: data, where texts begin, their ids."""
-    parts, begins, ids, size = [], [], [], 0
+    """Plain texts joined into blocks with zeros around each: data, where texts begin, their ids."""
+    parts, begins, ids, size = [GAP], [], [], len(GAP)
     for name, text in zip(frame["id"], frame["text"]):
-        plain = plain_text(text)
-        parts.append(plain + bytes(2 * WALK))
+        parts.append(plain_text(text) + GAP)
         begins.append(size)
         ids.append(name)
         size += len(parts[-1])
         if size >= BLOCK_BYTES:
             yield np.frombuffer(b"".join(parts), np.uint8), np.array(begins), ids
-            parts, begins, ids, size = [], [], [], 0
-    if parts:
+            parts, begins, ids, size = [GAP], [], [], len(GAP)
+    if ids:
         yield np.frombuffer(b"".join(parts), np.uint8), np.array(begins), ids
 
 
@@ -125,14 +202,6 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
-def _edits(item: Column, text: Column) -> Column:
-    @F.arrow_udf("int")
-    def of(items: pa.Array, texts: pa.Array) -> pa.Array:
-        return pa.array(map(edit_distance_within, items.to_pylist(), texts.to_pylist()), pa.int32())
-
-    return of(item, text)
-
-
 def contained_items(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", max_edits: float = MAX_EDITS,
@@ -142,46 +211,28 @@ def contained_items(
     An item counts as contained if at most ``max_edits`` of its length must be
     edited to match some part of the document; case, punctuation and line breaks
     don't matter.  One row per document and item.  NULL texts contain nothing,
-    and items of few words (under about 50 characters) are too short to search.
+    and items under ``LEAST_LENGTH`` characters or ``LEAST_WORDS`` words are too
+    short to search.  Large item tables take several passes over the documents.
     """
     id_type, item_type = docs.schema[id_col].dataType.simpleString(), items.schema[item_col].dataType.simpleString()
-    keyed = materialize(
-        items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
-        .mapInPandas(_item_rows, f"item {item_type}, plain binary, offset int, key long")
-    )
-    longest = keyed.agg(F.max(F.length("plain"))).first()[0] or 0
-    slots = keyed.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).cast("int").alias("slot")).distinct()
-    listed = np.zeros(1 << FILTER_BITS, bool)  # one bit for each slot, however many items there are
-    listed[slots.toPandas()["slot"].to_numpy(np.int64)] = True
-    packed = np.packbits(listed)
-    reach = longest + int(longest * max_edits) + 1
-
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = np.unpackbits(packed).view(bool)
-        for frame in frames:
-            for data, begins, ids in _blocks(frame):
-                starts = walk_starts(data)
-                keys = walk_keys(data, starts)
-                at, column = np.nonzero(known[keys >> np.uint64(64 - FILTER_BITS)])
-                start = starts[at]
-                doc = np.searchsorted(begins, start, "right") - 1
-                low, high = np.maximum(begins[doc], start - reach), np.minimum(np.append(begins[1:], len(data))[doc], start + reach)
-                yield pd.DataFrame({
-                    "id": [ids[d] for d in doc], "at": start - begins[doc], "key": keys[at, column].view(np.int64),
-                    "around": [data[a:b].tobytes().rstrip(b"\0") for a, b in zip(low, high)],
-                })
-
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    hits = texts.mapInPandas(search, f"id {id_type}, at long, key long, around binary")
-    # Keys of one copy agree on where the item begins: verify each place once.
-    places = hits.join(keyed.select("key", "item", "offset"), "key").groupBy("id", "item", (F.col("at") - F.col("offset")).alias("begin"))
-    places = places.agg(F.first("around").alias("around"))
-    plain = keyed.select("item", "plain").distinct()
-    checked = places.join(plain, "item").withColumn("edits", _edits(F.col("plain"), F.col("around")))
-    return (
-        checked.where(F.col("edits") <= F.length("plain") * max_edits)
-        .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(F.min("edits").alias("edits"))
-    )
+    wanted = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null").distinct()
+    passes = 1 + (wanted.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BYTES
+
+    def found(number: int) -> DataFrame:
+        rows = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).collect()
+        index = ItemIndex([r["item"] for r in rows], [r["text"] for r in rows], max_edits)
+
+        def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for data, begins, ids in _blocks(frame):
+                    rows = [(ids[text], index.items[item], edits) for text, item, edits in index.search(data, begins)]
+                    yield pd.DataFrame(rows, columns=["id", "item", "edits"])
+
+        return texts.mapInPandas(search, f"id {id_type}, item {item_type}, edits int")
+
+    every = reduce(DataFrame.unionByName, map(found, range(passes)))
+    return every.groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(F.min("edits").alias("edits"))
 
 
 def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options: str | float) -> DataFrame:

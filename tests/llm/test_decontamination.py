@@ -65,6 +65,16 @@ def test_edited_copies_are_found(spark, items):
         assert edits == edit_distance_within(plain_text(items[i][1]), plain_text(docs[i][1])) <= MAX_EDITS * len(items[i][1])
 
 
+@pytest.mark.parametrize("percent", [10, 15, 20])
+def test_copies_with_many_edits_are_found(spark, items, percent):
+    source = random.Random(percent)
+    docs = [(i, f"{made_words(source, 50)} {edited(source, t, len(t) * percent // 100)} {made_words(source, 50)}", "i", 0, 0) for i, t, _ in items]
+    # Edits that join or split words can add up to more than allowed.
+    within = {i for (i, t, _), d in zip(items, docs) if edit_distance_within(plain_text(t), plain_text(d[1])) <= MAX_EDITS * len(plain_text(t))}
+    found = {r[0] for r in contained_items(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect() if r[0] == r[1]}
+    assert found <= within and len(found) >= 0.97 * len(within), len(found) / len(within)
+
+
 def test_repeated_rows_and_empty_tables(spark, items):
     item_table = spark.createDataFrame([*items[:3], items[0], (None, None, None), (9, "too short", "d")], ITEMS)
     docs = spark.createDataFrame([(7, items[0][1], "i", 0, 0)] * 3, DOCS)
