@@ -6,6 +6,8 @@ length follows from how likely a copy with the most edits allowed keeps one such
 piece, so short items get shorter pieces.  Where a piece is found, up to 64
 characters of the item around it are compared with the document, many places at a
 time; where they are alike, the whole item is verified by exact edit distance.
+Items too short to tell an edited copy from chance count where their words stand
+unchanged.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 MAX_EDITS = 0.2  # share of an item's length
 RECALL = 0.98  # least share of copies with the most edits, at random places, that keep a piece
 LONGEST_PIECE = 12  # pieces have an even length
-LEAST_LENGTH, LEAST_WORDS = 24, 4  # of items that are searched for
+LEAST_LENGTH, LEAST_WORDS = 24, 4  # of items that may be edited
 PART, STRIDE = 64, 32  # characters of an item that are compared first, and how far apart such parts begin
 PART_EDITS = 1.5  # a part may have so many times the share of edits allowed for the item
 SHIFT = 12  # characters by which edits may move a part's begin
@@ -75,9 +77,11 @@ class ItemIndex:
     """Items with the places of their pieces, sorted by key, and bit masks of their parts."""
 
     def __init__(self, items: list, texts: list[str], max_edits: float) -> None:
-        found = [(item, plain) for item, plain in zip(items, map(plain_text, texts)) if self.searched(plain)]
-        self.items, self.plain = [f[0] for f in found], [f[1] for f in found]
-        self.edits = [int(len(p) * max_edits) for p in self.plain]
+        found = [(item, plain) for item, plain in zip(items, map(plain_text, texts)) if plain]
+        self.items = [item for item, _ in found]
+        # Blanks around a short item keep it from matching inside longer words.
+        self.plain = [plain if self.editable(plain) else b" " + plain + b" " for _, plain in found]
+        self.edits = [int(len(p) * max_edits) if self.editable(p) else 0 for _, p in found]
         lengths = [piece_length(len(p), e) for p, e in zip(self.plain, self.edits)]
         self.sizes = sorted(set(lengths))
         self.listed = np.zeros(1 << FILTER_BITS, bool)  # spares most places the search among all keys
@@ -105,7 +109,7 @@ class ItemIndex:
         self.listed[_slots(self.keys)] = True
 
     @staticmethod
-    def searched(plain: bytes) -> bool:
+    def editable(plain: bytes) -> bool:
         return len(plain) >= LEAST_LENGTH and plain.count(b" ") >= LEAST_WORDS - 1
 
     def places(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -159,16 +163,16 @@ class ItemIndex:
             plain, edits = self.plain[item], self.edits[item]
             low, high = place * PART - edits, (place + 1) * PART + len(plain) + edits
             around = data[max(low, begins[text]) : min(high, ends[text])].tobytes()
-            apart = edit_distance_within(plain, around)
+            apart = edit_distance_within(plain, around.strip() if edits else around)
             if apart <= edits:
                 yield text, item, apart
 
 
 def _blocks(frame: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
-    """Plain texts joined into blocks with zeros around each: data, where texts begin, their ids."""
+    """Plain texts joined into blocks, each between blanks and zeros: data, where texts begin, their ids."""
     parts, begins, ids, size = [GAP], [], [], len(GAP)
     for name, text in zip(frame["id"], frame["text"]):
-        parts.append(plain_text(text) + GAP)
+        parts.append(b" " + plain_text(text) + b" " + GAP)
         begins.append(size)
         ids.append(name)
         size += len(parts[-1])
@@ -210,9 +214,10 @@ def contained_items(
 
     An item counts as contained if at most ``max_edits`` of its length must be
     edited to match some part of the document; case, punctuation and line breaks
-    don't matter.  One row per document and item.  NULL texts contain nothing,
-    and items under ``LEAST_LENGTH`` characters or ``LEAST_WORDS`` words are too
-    short to search.  Large item tables take several passes over the documents.
+    don't matter.  Items under ``LEAST_LENGTH`` characters or ``LEAST_WORDS`` words
+    count only as the same words in a row.  One row per document and item.  NULL
+    texts and items without a word match nothing.  Large item tables take several
+    passes over the documents.
     """
     id_type, item_type = docs.schema[id_col].dataType.simpleString(), items.schema[item_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")

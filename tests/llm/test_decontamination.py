@@ -75,6 +75,13 @@ def test_copies_with_many_edits_are_found(spark, items, percent):
     assert found <= within and len(found) >= 0.97 * len(within), len(found) / len(within)
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    short = [(1, "Who was Ada?", "d"), (2, "7 x 8", "d"), (3, "Why?", "d"), (4, "...", "d"), (5, "an uncharacteristically long", "d"), (6, "So", "d")]
+    texts = ["who was ada", "So: who was\nAda, then?", "who was adam", "it is 7 X 8", "17 x 8", "tell me why", "whys", "...", "an uncharacteristically long one", "who was eda"]
+    found = contained_items(spark.createDataFrame([(i, t, "i", 0, 0) for i, t in enumerate(texts)], DOCS), spark.createDataFrame(short, ITEMS))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 0), (1, 1, 0), (1, 6, 0), (3, 2, 0), (5, 3, 0), (8, 5, 0)]
+
+
 def test_repeated_rows_and_empty_tables(spark, items):
     item_table = spark.createDataFrame([*items[:3], items[0], (None, None, None), (9, "too short", "d")], ITEMS)
     docs = spark.createDataFrame([(7, items[0][1], "i", 0, 0)] * 3, DOCS)
