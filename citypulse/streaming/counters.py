@@ -1,146 +1,35 @@
 """Daily turnstile entries kept current load by load, or micro-batch by
-micro-batch, from cumulative counters whose readings may arrive in any order.
-
-A reading that arrives after later readings of its device changes two
-increments: its own, and its successor's.  So all readings are kept, by load and
-month, with the first and last reading of each device and month beside them.  A
-load recomputes the months that it adds readings to, and the first increment of
-the next month in which the device has any, and stores
-
-    changes = kept increments with the load - kept increments without it
-
-per reading date.  The daily table is the sum of all loads' changes
-(``ChangeStore``), and equals a rebuild over the whole history however late a
-reading arrives.  Windows run per device and month, so one device with a large
-share of all readings is spread over many tasks.
-"""
+micro-batch, from cumulative counters whose readings may arrive in any order."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.operators.counters import DEVICE_KEY
-from citypulse.plans.series import PLAUSIBLE_HIGH, PLAUSIBLE_LOW, timed_readings
+from citypulse.operators.counters import plausible
+from citypulse.plans.series import PLAUSIBLE_HIGH, PLAUSIBLE_LOW
+from citypulse.streaming.readings import ReadingStore
 from citypulse.streaming.sources import stream_table
-from citypulse.streaming.store import ChangeStore
 from citypulse.workspace import stable_dir
 
-READING = "ca string, unit string, scp string, reading_time timestamp_ntz, value bigint"
-PLACE = "struct<reading_time:timestamp_ntz,value:bigint>"
-CELL = f"ca string, unit string, scp string, month string, first {PLACE}, last {PLACE}"
-CHANGE_SCHEMA = "date date, entries bigint, kept bigint"
-CELL_KEY = [*DEVICE_KEY, "month"]
-
 
-class CounterLoader:
+class CounterLoader(ReadingStore):
     """Applies loads of raw turnstile readings to a stored daily-entries table."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        value: str = "entries",
-        low: int = PLAUSIBLE_LOW,
-        high: int = PLAUSIBLE_HIGH,
-        compact_every: int = 50,
+        self, spark: SparkSession, folder: str, value: str = "entries", low: int = PLAUSIBLE_LOW, high: int = PLAUSIBLE_HIGH
     ):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.store = ChangeStore(spark, folder, CHANGE_SCHEMA, ["date"])
-        self.value, self.low, self.high = value, low, high
-        self.compact_every = compact_every
-
-    def _kept(self, c: Column) -> Column:
-        return (c > self.low) & (c < self.high)
-
-    def _stored(self, what: str, schema: str) -> DataFrame:
-        """Rows of all recorded loads; folders of loads that were stopped are never read."""
-        loads = [path.rpartition("-")[2] for item, path in self.store.applied().items() if not item.startswith(ChangeStore.SNAPSHOT)]
-        if not loads:
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(f"{schema}, load string").parquet(f"{self.folder}/{what}")
-        return rows.where(F.col("load").isin(loads)).drop("load")
-
-    def _affected(self, new: DataFrame) -> DataFrame:
-        """Device-months whose increments a load changes, with the readings before them.
-
-        ``before`` and ``after`` are the counters of the last reading in earlier
-        months without and with the load; ``follows`` marks months that get no new
-        reading but come next after one that does: only their first increment changes.
-        """
-        old = self._stored("cells", CELL).join(new.select(*DEVICE_KEY).distinct(), [*DEVICE_KEY], "left_semi")
-        cells = old.withColumn("added", F.lit(False)).unionByName(new.withColumn("added", F.lit(True)))
-        cells = cells.groupBy(*CELL_KEY).agg(
-            F.min(F.when(~F.col("added"), F.col("first"))).alias("first"),
-            F.max(F.when(~F.col("added"), F.col("last"))).alias("last_old"),
-            F.max("last").alias("last_all"),
-            F.max("added").alias("added"),
-        )
-        by_month = Window.partitionBy(*DEVICE_KEY).orderBy("month")  # one row per month of a device
-        earlier = by_month.rowsBetween(Window.unboundedPreceding, -1)
-        cells = cells.select(
-            *CELL_KEY, "first", "added",
-            F.last("last_old.value", ignorenulls=True).over(earlier).alias("before"),
-            F.last("last_all.value").over(earlier).alias("after"),
-            (~F.col("added") & F.lag("added", 1, False).over(by_month)).alias("follows"),
-        )
-        return cells.where("added or follows")
-
-    def apply(self, load_id: str, raw: DataFrame) -> bool:
-        """Apply one load of raw readings; False when this load was applied before."""
-        load_id = str(load_id)
-        if self.store.has(load_id):
-            return False
-        mark = f"a{uuid.uuid4().hex[:12]}"
-        path = f"{self.folder}/batches/{load_id}-{mark}"
-        readings, cells = f"{self.folder}/readings/load={mark}", f"{self.folder}/cells/load={mark}"
-        identified = F.col("reading_time").isNotNull()
-        for key in DEVICE_KEY:
-            identified = identified & F.col(key).isNotNull()
-        rows = timed_readings(raw, self.value).where(identified).select(
-            *DEVICE_KEY, "reading_time", F.col(self.value).cast("bigint").alias("value"),
-            F.date_format("reading_time", "yyyy-MM").alias("month"),
-        )
-        rows.write.partitionBy("month").parquet(readings)
-        new = self.spark.read.schema(f"{READING}, month string").parquet(readings)
-        place = F.struct("reading_time", "value")
-        new.groupBy(*CELL_KEY).agg(F.min(place).alias("first"), F.max(place).alias("last")).write.parquet(cells)
-        affected = self._affected(self.spark.read.schema(CELL).parquet(cells))
-        self._changes(new, affected).write.parquet(f"{path}/changes")
-        self.store.commit(load_id, path)
-        if self.store.batches_since_snapshot() >= self.compact_every:
-            self.store.compact()
-        return True
+        self.low, self.high = low, high
+        super().__init__(spark, folder, self._entries, "date", value)
 
-    def _changes(self, new: DataFrame, affected: DataFrame) -> DataFrame:
-        """Change of entries and of kept increments per date."""
-        months = [r["month"] for r in new.select("month").distinct().collect()]  # of one load
-        old = self._stored("readings", f"{READING}, month string").where(F.col("month").isin(months))
-        old = old.join(affected.where("added").select(*CELL_KEY), CELL_KEY, "left_semi")
-        next_first = affected.where("follows").select(*CELL_KEY, "first.reading_time", "first.value")
-        rows = old.unionByName(next_first).withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-        rows = rows.join(affected.select(*CELL_KEY, "before", "after"), CELL_KEY)
-        order = Window.partitionBy(*CELL_KEY).orderBy("reading_time", "value")
-        last_old = F.last(F.when(~F.col("is_new"), F.col("value")), ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
-        rows = rows.select(
-            F.to_date("reading_time").alias("date"),
-            (F.col("value") - F.coalesce(F.lag("value").over(order), "after")).alias("now"),
-            F.when(~F.col("is_new"), F.col("value") - F.coalesce(last_old, "before")).alias("was"),
-        )
-        now, was = self._kept(F.col("now")), self._kept(F.col("was"))
-        changes = rows.groupBy("date").agg(
-            (F.coalesce(F.sum(F.when(now, F.col("now"))), F.lit(0)) - F.coalesce(F.sum(F.when(was, F.col("was"))), F.lit(0))).alias("entries"),
-            (F.count_if(now) - F.count_if(was)).alias("kept"),
-        )
-        return changes.where("entries != 0 or kept != 0")
+    def _entries(self, steps: DataFrame) -> DataFrame:
+        """Sum of the kept increments per reading date."""
+        increments = steps.select(F.to_date("reading_time").alias("date"), (F.col("value") - F.col("before")).alias("delta"))
+        return plausible(increments, "delta", self.low, self.high).groupBy("date").agg(F.sum("delta").alias("entries"))
 
     def daily(self) -> DataFrame:
         """(date, entries) for every reading date with at least one kept increment."""
-        cur = self.store.current()
-        return cur.where(F.col("kept") > 0).select("date", F.col("entries").cast("bigint").alias("entries"))
+        return self.summary().groupBy("date").agg(F.sum("entries").alias("entries"))
 
 
 def ridership_daily_stream(

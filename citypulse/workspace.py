@@ -63,7 +63,7 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 # Part of every resumable folder's name; changed whenever the layout of what
 # those folders hold changes, so a new layout never resumes from an old one.
-STORE_LAYOUT = "5"
+STORE_LAYOUT = "6"
 
 
 def stable_dir(spark: SparkSession, job: str, key: str) -> str:
@@ -103,13 +103,18 @@ def completed(spark: SparkSession, folder: str) -> dict[str, str]:
 
 
 def record_done(spark: SparkSession, folder: str, item: str, path: str) -> None:
-    """Append one manifest row; each append is its own committed file.
+    """Append one manifest row; each append is its own committed file."""
+    record_all(spark, folder, {item: path})
+
+
+def record_all(spark: SparkSession, folder: str, items: dict[str, str]) -> None:
+    """Append a manifest row for each item in one file, so that all count or none.
 
     Rows are ordered by a running number, not by the clock, which may step back.
     """
     last = read_manifest(spark, folder).agg(F.max("sequence")).first()[0]
-    row = spark.range(1).select(
-        F.lit(item).alias("item"), F.lit(path).alias("path"), F.current_timestamp().alias("done_at"),
-        F.lit((last or 0) + 1).cast("bigint").alias("sequence"),
+    entries = F.array(*[F.struct(F.lit(item).alias("item"), F.lit(path).alias("path")) for item, path in items.items()])
+    rows = spark.range(0, 1, 1, 1).select(F.explode(entries).alias("entry")).select(
+        "entry.*", F.current_timestamp().alias("done_at"), F.lit((last or 0) + 1).cast("bigint").alias("sequence")
     )
-    row.write.mode("append").parquet(f"{folder}/_manifest")
+    rows.write.mode("append").parquet(f"{folder}/_manifest")

@@ -38,13 +38,13 @@ def test_refresh_notices_changed_input(spark, small_tables, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
     for name in ("fhv_trips", "flight_list", "turnstile_readings", "case_counts", "yellow_trips"):
-        shutil.copy(f"{small_tables}/{name}.parquet", folder)
+        shutil.copyfile(f"{small_tables}/{name}.parquet", folder / f"{name}.parquet")
     out = str(tmp_path / "out")
     total = F.sum(F.when(F.col("series") == "taxi_2019", F.col("count")))
     before = refresh.mobility_refresh_all(spark, str(folder), out).agg(total).first()[0]
     once = spark.read.parquet(f"{small_tables}/yellow_trips.parquet")
     once.unionByName(once).coalesce(1).write.parquet(str(tmp_path / "twice"))
-    shutil.copy(next((tmp_path / "twice").glob("*.parquet")), folder / "yellow_trips.parquet")
+    shutil.copyfile(next((tmp_path / "twice").glob("*.parquet")), folder / "yellow_trips.parquet")
     spark.catalog.refreshByPath(str(folder))
     assert refresh.mobility_refresh_all(spark, str(folder), out).agg(total).first()[0] == 2 * before
     done = completed(spark, out)

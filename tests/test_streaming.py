@@ -147,17 +147,17 @@ def test_compaction_keeps_sums_and_skips_applied_batches(spark, tmp_path):
     assert {r["k"]: r["n"] for r in reopened.current().collect()} == want
 
 
-def test_counter_loader_compacts_without_losing_state(spark, tables, tmp_path):
-    from citypulse.sources.tables import read_table
-
-    r = read_table(spark, tables, "turnstile_readings").withColumn("_pos", F.col("_metadata.row_index"))
-    n = r.count()
-    loader = CounterLoader(spark, str(tmp_path / "store"), compact_every=3)
-    step = n // 7 + 1
-    for i in range(7):
-        loader.apply(f"part-{i}", r.where((F.col("_pos") >= i * step) & (F.col("_pos") < (i + 1) * step)).drop("_pos"))
-    assert any(k.startswith("snapshot:") for k in loader.store.applied())
-    assert_same_rows(rows_of(loader.daily()), rows_of(batch_ridership(spark, tables)))
+def test_readings_of_a_month_are_read_from_one_folder(spark, tmp_path):
+    """However many loads a month takes, only its latest version is read and kept."""
+    loader = CounterLoader(spark, str(tmp_path / "store"))
+    for day in range(1, 13):
+        assert loader.apply(f"day-{day}", _readings(spark, (f"03/{day:02d}/2020", 1000 + 100 * day)))
+    assert not loader.apply("day-3", _readings(spark, ("03/03/2020", 99)))
+    folders = list((tmp_path / "store" / "loads").glob("*/readings/part=*"))
+    assert len(folders) == 1
+    assert len(loader.daily().inputFiles()) <= 2 * len(list(folders[0].glob("*.parquet")))
+    assert loader.daily().count() == 11
+    assert CounterLoader(spark, str(tmp_path / "store")).daily().count() == 11
 
 
 READINGS = (
