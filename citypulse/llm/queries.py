@@ -15,6 +15,7 @@ from citypulse.llm.decontamination import contained_items
 from citypulse.llm.language import learn_profiles, predict_language
 from citypulse.llm.near_duplicates import near_duplicate_groups
 from citypulse.llm.nearest import nearest_vectors
+from citypulse.llm.periodic_runs import periodic_runs
 from citypulse.llm.personal_data import KINDS as PERSONAL_KINDS
 from citypulse.llm.personal_data import personal_spans
 from citypulse.llm.secret_scan import secret_spans
@@ -109,3 +110,20 @@ def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain, with the number of edits."""
     return contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_runs(documents: DataFrame) -> DataFrame:
+    """Periodic runs of words in each document: how many, the longest one, and digests of all and of the text without repeats.
+
+    The longest run is the first of equally long ones; documents without a run have NULLs.
+    """
+    found = documents.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.expr("array_max(transform(runs, r -> struct(r.length, -r.start AS start, -r.period AS period)))")
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    start, length, period = -F.col("longest.start"), F.col("longest.length"), -F.col("longest.period")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"), length.alias("length"), period.alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
