@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.llm.boilerplate import remove_widespread_lines
+from citypulse.llm.conversation_repair import digest_turns, repair_conversations
 from citypulse.llm.decontamination import contained_items
 from citypulse.llm.language import learn_profiles, predict_language
 from citypulse.llm.near_duplicates import near_duplicate_groups
@@ -127,3 +128,9 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
         F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def repaired_conversations(rows: DataFrame) -> DataFrame:
+    """Faults of each conversation, its cheapest repair, and a digest of the repaired turns."""
+    reports, repaired = repair_conversations(rows)
+    return reports.join(digest_turns(repaired), "conv_id")
