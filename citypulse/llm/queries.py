@@ -20,12 +20,14 @@ from citypulse.llm.periodic_runs import periodic_runs
 from citypulse.llm.personal_data import KINDS as PERSONAL_KINDS
 from citypulse.llm.personal_data import personal_spans
 from citypulse.llm.secret_scan import secret_spans
-from citypulse.llm.tokens import decode, encode, read_definition
+from citypulse.llm.token_files import read_token_files, write_token_files
+from citypulse.llm.tokens import decode, encode, read_definition, vocabulary_size
 from citypulse.llm.url_filter import filter_urls
 from citypulse.llm.web_archive import read_archives, write_archives
 from citypulse.workspace import new_output_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2  # token id that stands after each document in token files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -134,3 +136,12 @@ def repaired_conversations(rows: DataFrame) -> DataFrame:
     """Faults of each conversation, its cheapest repair, and a digest of the repaired turns."""
     reports, repaired = repair_conversations(rows)
     return reports.join(digest_turns(repaired), "conv_id")
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to binary files, read them back, and report each document's place, length and checksum."""
+    definition = read_definition(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    tokens = F.concat(encode(F.col("text"), definition), F.array(F.lit(END_OF_DOCUMENT)))
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    files = write_token_files(documents, new_output_dir(spark, "token-files"), tokens, vocabulary_size(definition))
+    return read_token_files(files, tokens=False).drop("tokens").withColumnRenamed("id", "doc_id")

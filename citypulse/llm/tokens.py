@@ -201,6 +201,12 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
+def vocabulary_size(definition: str) -> int:
+    """One more than the greatest token id."""
+    spec = json.loads(definition)
+    return max(*spec["model"]["vocab"].values(), *(token["id"] for token in spec["added_tokens"])) + 1
+
+
 def encode(text: Column, definition: str) -> Column:
     """Token ids of each text as an array of ints; NULL and blank texts give an empty array."""
 
