@@ -71,7 +71,7 @@ def counter_deltas(
 
     # The last reading of each (device, bucket) in (time, value) order, from a
     # hash aggregate that combines map-side: no second shuffle of raw rows.
-    micros = _wall_clock_micros(F.col(order))
+    micros = wall_clock_micros(F.col(order))
     ends = history.groupBy(*keys, b).agg(
         F.max(_order_key(micros, F.col(value))).alias("_k"), F.max(micros).alias("_m"), F.max(order).alias("_last")
     )
@@ -115,7 +115,7 @@ def _offset():
     return F.lit(str(2**63)).cast(_KEY)
 
 
-def _wall_clock_micros(ts) -> "F.Column":
+def wall_clock_micros(ts) -> "F.Column":
     """Microseconds of a wall-clock time since 1970-01-01 00:00, with no time zone involved."""
     day = F.unix_date(F.to_date(ts)).cast("bigint") * 86_400_000_000
     clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * 1_000_000
