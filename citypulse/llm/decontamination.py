@@ -1,13 +1,17 @@
 """Find benchmark items inside documents, also with edits.
 
-An edited copy still has some pieces of its item unchanged.  All pieces of a fixed
-length are taken from each item and looked up at every place of the documents.  The
-length follows from how likely a copy with the most edits allowed keeps one such
-piece, so short items get shorter pieces.  Where a piece is found, up to 64
-characters of the item around it are compared with the document, many places at a
-time; where they are alike, the whole item is verified by exact edit distance.
-Items too short to tell an edited copy from chance count where their words stand
-unchanged.
+Edit distance is mapped to Hamming distance by the CGK embedding: a walk reads a text
+character by character and, by a random bit for each step and character, stays or moves
+on, so two walks that few edits separate read mostly the same.  Walks begin at every
+place of the documents and of the items, so an item is sampled as many times as it has
+characters, and one sample that misses the edits is enough.  A key samples most steps of
+a walk.  How many steps there are follows from how likely a copy with the most edits
+allowed keeps a stretch as long, so short items get shorter walks.
+
+Where keys agree, up to 64 characters of the item around them are compared with the
+document, many places at a time; where they are alike, a window of the item's size is
+verified by exact edit distance.  Items too short to tell an edited copy from chance
+count where their words stand unchanged.
 """
 
 from __future__ import annotations
@@ -22,14 +26,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_EDITS = 0.2  # share of an item's length
-RECALL = 0.98  # least share of copies with the most edits, at random places, that keep a piece
-LONGEST_PIECE = 12  # pieces have an even length
+RECALL = 0.9  # least share of copies with the most edits, at random places, that keep a stretch as long as a walk
+LONGEST_PIECE = 14  # characters that a walk covers on average, an even number
 LEAST_LENGTH, LEAST_WORDS = 24, 4  # of items that may be edited
+FIRST_LOOKS = (5, 8)  # characters after which a walk is given up if no item's walk began so
 PART, STRIDE = 64, 32  # characters of an item that are compared first, and how far apart such parts begin
 PART_EDITS = 1.5  # a part may have so many times the share of edits allowed for the item
 SHIFT = 12  # characters by which edits may move a part's begin
 FILTER_BITS = 20
 BLOCK_BYTES = 1 << 20
+WALKS, SAMPLED = 1, 0.9  # walks from each place (one reaches the recall sought), and the share of steps that keys sample
 CHUNK = 1 << 15  # places handled at a time, which fit a processor's cache
 ITEM_BYTES = 1 << 22  # items searched for in one pass over the documents
 GAP = bytes(2 * PART)  # between texts
@@ -55,26 +61,45 @@ def piece_length(length: int, edits: int) -> int:
     return 2
 
 
-def _pairs(data: np.ndarray) -> np.ndarray:
-    wide = data.astype(np.uint64)
-    return (wide[:-1] << np.uint64(8)) + wide[1:]
+def _choices() -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each walk, whether it moves on after each step and character, and which steps its key samples."""
+    random = np.random.default_rng(WALKS)
+    moves = [random.permuted(np.tile([False, True], (2 * LONGEST_PIECE, 128)), axis=1) for _ in range(WALKS)]
+    return [(move.astype(np.int32), random.random(2 * LONGEST_PIECE) < SAMPLED) for move in moves]
 
 
-def _lengthened(keys: np.ndarray | np.uint64, pairs: np.ndarray, at: np.ndarray | slice, size: int, to: int) -> np.ndarray:
-    """Keys of the pieces of length ``to`` that begin at ``at``, from those of length ``size``."""
-    for more in range(size, to, 2):
-        next_pairs = pairs[at.start + more : at.stop + more] if isinstance(at, slice) else pairs[at + more]
-        keys = (keys + next_pairs) * np.uint64(0x9E3779B97F4A7C15)
-        keys ^= keys >> np.uint64(32)
-    return keys
+class Walks:
+    """Walks through ``data`` from many places, step by step, with the keys of what they read."""
+
+    def __init__(self, number: int, data: np.ndarray, at: np.ndarray) -> None:
+        self.moves, self.sampled = _WALKS[number]
+        self.data, self.place, self.step = data, at.astype(np.int32), 0
+        self.keys = np.full(len(at), number + 1, np.uint64)
+
+    def go(self, size: int) -> np.ndarray:
+        """Go on until ``size`` characters are covered on average, and return the keys so far."""
+        while self.step < 2 * size:
+            read = self.data[self.place]
+            if self.sampled[self.step]:
+                self.keys = (self.keys + read) * np.uint64(0x9E3779B97F4A7C15)
+                self.keys ^= self.keys >> np.uint64(32)
+            self.place += self.moves[self.step][read]
+            self.step += 1
+        return self.keys
+
+    def keep(self, some: np.ndarray) -> None:
+        self.keys, self.place = self.keys[some], self.place[some]
 
 
 def _slots(keys: np.ndarray) -> np.ndarray:
     return (keys & np.uint64((1 << FILTER_BITS) - 1)).view(np.int64)
 
 
+_WALKS = _choices()
+
+
 class ItemIndex:
-    """Items with the places of their pieces, sorted by key, and bit masks of their parts."""
+    """Items with the places where walks begin, sorted by key, and bit masks of their parts."""
 
     def __init__(self, items: list, texts: list[str], max_edits: float) -> None:
         found = [(item, plain) for item, plain in zip(items, map(plain_text, texts)) if plain]
@@ -87,10 +112,14 @@ class ItemIndex:
         self.listed = np.zeros(1 << FILTER_BITS, bool)  # spares most places the search among all keys
         pieces, masks, heights, most = [], [], [], []
         for number, (plain, edits, size) in enumerate(zip(self.plain, self.edits, lengths)):
-            pairs, at = _pairs(np.frombuffer(plain, np.uint8)), np.arange(len(plain) - size + 1)
-            begun = _lengthened(np.uint64(0), pairs, at, 0, self.sizes[0])
-            self.listed[_slots(begun)] = True
-            keys = _lengthened(begun, pairs, at, self.sizes[0], size)
+            data, at = np.frombuffer(plain + bytes(2 * LONGEST_PIECE), np.uint8), np.arange(len(plain) - size + 1)
+            keys = []
+            for number_of_walk in range(WALKS):
+                walks = Walks(number_of_walk, data, at)
+                for shorter in (*FIRST_LOOKS, size):
+                    self.listed[_slots(walks.go(min(shorter, size)))] = True
+                keys.append(walks.keys)
+            keys, at = np.concatenate(keys), np.tile(at, WALKS)
             begins = [*range(0, len(plain) - PART, STRIDE), max(0, len(plain) - PART)]
             part = np.minimum(at // STRIDE, len(begins) - 1)
             pieces.append((keys, np.full(len(keys), number), at, part + len(masks), at - np.array(begins)[part]))
@@ -113,19 +142,24 @@ class ItemIndex:
         return len(plain) >= LEAST_LENGTH and plain.count(b" ") >= LEAST_WORDS - 1
 
     def places(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Where pieces of items stand in ``data`` and which pieces these are, in chunks."""
+        """Where walks through ``data`` share a key with walks through items, and which these are, in chunks."""
         found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-        for begin in range(0, len(data) - LONGEST_PIECE, CHUNK) if len(self.keys) else ():
-            pairs = _pairs(data[begin : begin + CHUNK + LONGEST_PIECE])
-            keys, size = _lengthened(np.uint64(0), pairs, slice(0, len(pairs) + 1 - LONGEST_PIECE), 0, self.sizes[0]), self.sizes[0]
-            at = np.flatnonzero(self.listed[_slots(keys)])
-            keys = keys[at]
-            for longer in self.sizes:
-                keys, size = _lengthened(keys, pairs, at, size, longer), longer
-                likely = np.flatnonzero(self.listed[_slots(keys)])
-                key = np.minimum(np.searchsorted(self.keys, keys[likely]), len(self.keys) - 1)
-                same = self.keys[key] == keys[likely]
-                found.append((at[likely[same]] + begin, key[same]))
+        for begin in range(0, len(data) - 2 * LONGEST_PIECE, CHUNK) if len(self.keys) else ():
+            some = data[begin : begin + CHUNK + 2 * LONGEST_PIECE]
+            for number in range(WALKS):
+                begun = np.arange(min(CHUNK, len(some) - 2 * LONGEST_PIECE))
+                walks = Walks(number, some, begun)
+                for shorter in FIRST_LOOKS:
+                    if shorter <= self.sizes[0]:
+                        going = np.flatnonzero(self.listed[_slots(walks.go(shorter))])
+                        walks.keep(going)
+                        begun = begun[going]
+                for longer in self.sizes:
+                    keys = walks.go(longer)
+                    likely = np.flatnonzero(self.listed[_slots(keys)])
+                    key = np.minimum(np.searchsorted(self.keys, keys[likely]), len(self.keys) - 1)
+                    same = self.keys[key] == keys[likely]
+                    found.append((begun[likely[same]] + begin, key[same]))
         at, key = map(np.concatenate, zip(*found))
         chunk = np.cumsum(self.count[key]) // CHUNK
         for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(chunk)) + 1):
