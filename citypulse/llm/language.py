@@ -59,17 +59,21 @@ class LanguageProfiles:
     ranks: np.ndarray  # one row per n-gram, one column per language
     size: int
 
-    def judge(self, text: str | None) -> tuple[str, float]:
-        """The nearest language and its closeness: 1 for an identical profile, 0 for nothing in common."""
+    def closeness(self, text: str | None) -> np.ndarray:
+        """How near each language is: 1 for an identical profile, 0 for nothing in common; empty without a letter."""
         own = _ranked(*ngrams(text), self.size)
         if not len(own) or not self.languages:
-            return UNKNOWN, 0.0
+            return np.empty(0)
         at = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
         known = self.grams[at] == own
         apart = np.abs(self.ranks[at] - np.arange(len(own))[:, None])
         distance = np.where(known[:, None] & (self.ranks[at] < self.size), apart, self.size).sum(axis=0)
-        best = int(distance.argmin())
-        return self.languages[best], float(1 - distance[best] / (self.size * len(own)))
+        return 1 - distance / (self.size * len(own))
+
+    def judge(self, text: str | None) -> tuple[str, float]:
+        """The nearest language and its closeness."""
+        near = self.closeness(text)
+        return (self.languages[near.argmax()], float(near.max())) if len(near) else (UNKNOWN, 0.0)
 
 
 def learn_profiles(
@@ -92,8 +96,8 @@ def learn_profiles(
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null")
     counts = labelled.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    top = counts.withColumn("place", F.row_number().over(order) - 1).where(F.col("place") < size)
-    rows = top.select("lang", "gram", "place").toPandas()
+    top = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size)
+    rows = top.select("lang", "gram", F.col("place") - 1).toDF("lang", "gram", "place").toPandas()
     languages, column = np.unique(rows["lang"].to_numpy(str), return_inverse=True)
     grams, row = np.unique(rows["gram"].to_numpy(np.int64), return_inverse=True)
     ranks = np.full((len(grams), len(languages)), size)
@@ -113,3 +117,27 @@ def predict_language(text: Column, profiles: LanguageProfiles) -> Column:
         )
 
     return of(text)
+
+
+def least_known_score(docs: DataFrame, profiles: LanguageProfiles, text_col: str = "text", lang_col: str = "lang", sample_rows: int = 20_000) -> float:
+    """The score below which a text is taken to be in none of the learned languages.
+
+    About ``sample_rows`` labelled texts are judged twice: by their own language, and as if
+    it had never been learned.  The result lies halfway between what 999 of 1,000 reach with
+    their language and what 95 of 100 stay below without it; 0 if there are none to judge.
+    """
+
+    @F.arrow_udf("own double, other double")
+    def of(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        rows = []
+        for text, lang in zip(texts.to_pylist(), langs.to_pylist()):
+            near = profiles.closeness(text)
+            place = profiles.languages.index(lang) if len(near) > 1 and lang in profiles.languages else None
+            rows.append({"own": None, "other": None} if place is None else {"own": near[place], "other": np.delete(near, place).max()})
+        return pa.array(rows, pa.struct([("own", pa.float64()), ("other", pa.float64())]))
+
+    labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
+    share = min(1.0, sample_rows / max(1, labelled.count()))
+    judged = labelled.sample(share, seed=5).select(of("text", "lang").alias("near"))
+    own, other = judged.agg(F.percentile_approx("near.own", 0.001, 100_000), F.percentile_approx("near.other", 0.95, 100_000)).first()
+    return 0.0 if own is None else min(own, (own + other) / 2)

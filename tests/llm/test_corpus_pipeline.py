@@ -39,6 +39,16 @@ def test_stages_keep_clean_documents(spark, tables):
     assert corpus_pipeline.remove_boilerplate(spark, documents, tables).count() == documents.count()
 
 
+@pytest.mark.parametrize("unknown", ["de", "en"])
+def test_documents_in_a_language_without_labels_go(spark, tables, unknown):
+    documents = spark.read.parquet(f"{tables}/documents.parquet").withColumn("source", F.col("lang"))
+    labelled = documents.withColumn("lang", F.when(F.col("lang") != unknown, F.col("lang"))).where("n_chars > 200")
+    kept = {r["source"]: r["count"] for r in corpus_pipeline.keep_known_languages(spark, labelled, tables).groupBy("source").count().collect()}
+    for row in labelled.groupBy("source").count().where("source is not null").collect():
+        share = kept.get(row["source"], 0) / row["count"]
+        assert share < 0.1 if row["source"] == unknown else share >= 0.99, row["source"]
+
+
 def test_one_of_each_group_of_copies_stays(spark, tables):
     documents = spark.read.parquet(f"{tables}/documents.parquet")
     groups = queries.near_duplicates(spark, tables).select("component_id").distinct()
