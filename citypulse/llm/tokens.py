@@ -12,6 +12,7 @@ blocked, follow each other.
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from array import array
 from bisect import bisect_left, bisect_right
@@ -23,8 +24,11 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
-CHUNKS_KEPT = 300_000  # encoded pieces of text a worker remembers at most
+RARE = 0x0530  # from this character on, versions of Unicode differ in what is a letter
+CHUNKS_KEPT = 200_000  # encoded pieces of text a worker remembers at most
 
 
 def byte_characters() -> list[str]:
@@ -152,7 +156,15 @@ class WordTokenizer(dict):
         labels = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
         self.labels = pa.array([labels.get(i) for i in range(max(labels) + 1)], pa.string())
         self.automaton = MergeAutomaton({t: i for t, i in model["vocab"].items() if t not in self.special}, merges)
-        self._split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._split = regex.compile(pattern)
+        # The vocabulary's own library knows fewer letters and digits, all of them common ones.
+        self._split_rare = Split(Regex(pattern), "removed", invert=True)
+        self._normalizer = Tokenizer.from_str(definition).normalizer
+        # ... but more capitals: those added to Unicode since Python's tables were made.
+        unassigned = [c for c in map(chr, range(RARE, 0x20000)) if unicodedata.category(c) == "Cn"]
+        capitals = [c for c in unassigned if self._normalizer.normalize_str(c) != c]
+        self._new_capital = re.compile("[" + "".join(capitals) + "]") if capitals else None
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._bytes = byte_characters()
         self._older: dict[str, bytes] = {}
@@ -160,7 +172,10 @@ class WordTokenizer(dict):
     def __missing__(self, chunk: str) -> bytes:
         packed = self._older.get(chunk)
         if packed is None:
-            words = self._split.findall(chunk)
+            if chunk.isascii() or max(chunk) < chr(RARE):
+                words = self._split.findall(chunk)
+            else:
+                words = [word for word, _ in self._split_rare.pre_tokenize_str(chunk)]
             if words == [chunk]:
                 spelled = chunk if chunk.isascii() and chunk.isalnum() else "".join([self._bytes[b] for b in chunk.encode()])
                 packed = array("i", self.automaton.encode(spelled, self.word_end)).tobytes()
@@ -180,7 +195,10 @@ class WordTokenizer(dict):
                 packed.append(array("i", [self.special[part]]).tobytes())
                 continue
             # Lower-case letter by letter: no special form for a sigma at a word's end.
-            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            if part.isascii() or not self._new_capital or not self._new_capital.search(part):
+                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            else:
+                plain = self._normalizer.normalize_str(part)
             packed += map(self.__getitem__, plain.replace("\n", " ").split(" "))
         return b"".join(packed)
 

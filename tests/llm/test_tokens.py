@@ -1,12 +1,13 @@
 """Token ids and decoded texts against the tokenizers library."""
 
 import os
+from array import array
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from citypulse.llm.tokens import MergeAutomaton, decode, encode, read_definition
+from citypulse.llm.tokens import MergeAutomaton, WordTokenizer, decode, encode, read_definition
 
 ODD = [
     None, "", " ", "\n\t ", "a", "Hello, World!", "it's I'LL we've", "x" * 5000, "ab" * 3000, "1234567", "naïve café ÀÉ",
@@ -40,6 +41,16 @@ def test_documents(spark, tables, path):
     compare(spark.read.parquet(f"{tables}/documents.parquet"), path)
 
 
+def test_all_characters(path):
+    """Every code point, within a word and alone; which of them are letters differs between versions of Unicode."""
+    library, own = Tokenizer.from_file(path), WordTokenizer(read_definition(path))
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(characters), 20_000):
+        texts = [f"a{c}b {c}" for c in characters[start : start + 20_000]]
+        for text, want in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+            assert array("i", own.encode(text)).tolist() == want.ids, text
+
+
 def test_automaton_spells_words_as_merging_in_order_does():
     merges = [("a", "b"), ("a", "a"), ("ab", "ab"), ("b", "b"), ("aa", "ab"), ("ab", "b"), ("abb", "a")]
     symbols = ["a", "b", *(x + y for x, y in merges)]
