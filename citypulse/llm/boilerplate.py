@@ -50,7 +50,8 @@ def remove_widespread_lines(
     The first occurrence (least id, then place) of each such line stays, so no
     content is lost when whole documents are copied between sites.  Lines are
     compared without blanks at their ends; those under ``min_chars`` characters
-    always stay.  All rows and columns are kept; a text may become empty, and a
+    always stay.  Repeated rows count as one, so they all keep its first occurrences.
+    All rows and columns are kept; a text may become empty, and a
     NULL text stays NULL.  ``count_col`` names an added column with the number of
     lines taken out.
     """

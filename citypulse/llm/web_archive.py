@@ -40,16 +40,19 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _urn(number: int) -> str:
-    return f"<urn:uuid:{uuid.UUID(int=number % (1 << 128))}>"
+NO_ID = 1 << 64  # stands for NULL; other ids have 64 bits
 
 
-def _number(urn: str) -> int:
+def _urn(number: int | None) -> str:
+    return f"<urn:uuid:{uuid.UUID(int=NO_ID if number is None else number % (1 << 128))}>"
+
+
+def _number(urn: str) -> int | None:
     number = uuid.UUID(urn.removeprefix("<urn:uuid:").removesuffix(">")).int
-    return number - (1 << 128) if number >> 127 else number
+    return None if number == NO_ID else number - (1 << 128) if number >> 127 else number
 
 
-def format_record(number: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def format_record(number: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One uncompressed record; a revisit keeps the HTTP header and leaves out the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
@@ -135,7 +138,8 @@ def write_archives(
 ) -> DataFrame:
     """Write one record for each row, and return the archives written: ``(path, records, bytes)``.
 
-    NULL bodies count as empty.  Payloads of at least ``least_shared`` bytes are
+    NULL bodies count as empty.  Rows without an id are written too, and never referred
+    to; rows of one id and payload are all written as responses.  Payloads of at least ``least_shared`` bytes are
     stored once.  Archives of tasks that were lost and run again stay behind under
     their own names and aren't listed.
     """
@@ -146,7 +150,7 @@ def write_archives(
     ).withColumn("digest", F.when(F.octet_length("body") >= least_shared, F.unhex(F.sha1("body"))))
     shared = rows.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1 and digest is not null")
     rows = rows.join(shared.select("digest", "first"), "digest", "left").select(
-        "id", "url", "body", F.when(F.col("first") != F.col("id"), F.col("first")).alias("refers_to")
+        "id", "url", "body", F.when(~F.col("first").eqNullSafe(F.col("id")), F.col("first")).alias("refers_to")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,6 +33,13 @@ def test_round_trip(spark, tmp_path):
     assert not records
 
 
+def test_missing_and_repeated_ids(spark, tmp_path):
+    pages = [(None, "u", "same"), (3, "u", "same"), (3, "v", "same"), (None, "u", "other"), (None, "u", "other")]
+    rows = read_archives(written(spark, pages, tmp_path)).collect()
+    got = sorted((r["id"] is None, r["record_type"], r["refers_to"] or 0, bytes(r["payload"] or b"")) for r in rows)
+    assert got == [(False, "response", 0, b"same")] * 2 + [(True, "response", 0, b"other")] * 2 + [(True, "revisit", 3, b"")]
+
+
 def test_small_payloads_are_not_shared(spark, tmp_path):
     records = read_archives(written(spark, PAGES, tmp_path, least_shared=12), payloads=False).collect()
     assert {r["record_type"] for r in records} == {"response"}
