@@ -12,7 +12,6 @@ blocked, follow each other.
 from __future__ import annotations
 
 import json
-import re
 import unicodedata
 from array import array
 from bisect import bisect_left, bisect_right
@@ -158,13 +157,9 @@ class WordTokenizer(dict):
         self.automaton = MergeAutomaton({t: i for t, i in model["vocab"].items() if t not in self.special}, merges)
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._split = regex.compile(pattern)
-        # The vocabulary's own library knows fewer letters and digits, all of them common ones.
+        # The vocabulary's own library knows fewer letters and digits, but more capitals.
         self._split_rare = Split(Regex(pattern), "removed", invert=True)
         self._normalizer = Tokenizer.from_str(definition).normalizer
-        # ... but more capitals: those added to Unicode since Python's tables were made.
-        unassigned = [c for c in map(chr, range(RARE, 0x20000)) if unicodedata.category(c) == "Cn"]
-        capitals = [c for c in unassigned if self._normalizer.normalize_str(c) != c]
-        self._new_capital = re.compile("[" + "".join(capitals) + "]") if capitals else None
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._bytes = byte_characters()
         self._older: dict[str, bytes] = {}
@@ -172,12 +167,14 @@ class WordTokenizer(dict):
     def __missing__(self, chunk: str) -> bytes:
         packed = self._older.get(chunk)
         if packed is None:
+            text = chunk
             if chunk.isascii() or max(chunk) < chr(RARE):
                 words = self._split.findall(chunk)
             else:
-                words = [word for word, _ in self._split_rare.pre_tokenize_str(chunk)]
-            if words == [chunk]:
-                spelled = chunk if chunk.isascii() and chunk.isalnum() else "".join([self._bytes[b] for b in chunk.encode()])
+                text = self._normalizer.normalize_str(chunk)
+                words = [word for word, _ in self._split_rare.pre_tokenize_str(text)]
+            if words == [text]:
+                spelled = text if text.isascii() and text.isalnum() else "".join([self._bytes[b] for b in text.encode()])
                 packed = array("i", self.automaton.encode(spelled, self.word_end)).tobytes()
             else:
                 packed = b"".join([self[word] for word in words])
@@ -195,10 +192,7 @@ class WordTokenizer(dict):
                 packed.append(array("i", [self.special[part]]).tobytes())
                 continue
             # Lower-case letter by letter: no special form for a sigma at a word's end.
-            if part.isascii() or not self._new_capital or not self._new_capital.search(part):
-                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            else:
-                plain = self._normalizer.normalize_str(part)
+            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             packed += map(self.__getitem__, plain.replace("\n", " ").split(" "))
         return b"".join(packed)
 
