@@ -41,16 +41,29 @@ def test_comparisons_grow_slower_than_the_table():
         vectors = random.normal(size=(rows, 64))
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
         asked = vectors[:100] + random.normal(scale=0.06, size=(100, 64))  # near copies to be found
-        met = hits = 0
+        fifth = np.sort(asked @ vectors.T / np.linalg.norm(asked, axis=1, keepdims=True), axis=1)[:, -5]
+        probes, met, hits = probes_for(fifth, 64), 0, 0
+        assert probes.min() > 0
         for table in range(10):
-            filed, probed = nearest_pairs(vectors, table, 1)[:, 0], nearest_pairs(asked, table, probes_for(rows))
-            met += sum(np.isin(filed, row).sum() for row in probed)
-            hits += np.isin(filed[:100], probed).sum()
+            filed, probed = nearest_pairs(vectors, table, 1)[:, 0], nearest_pairs(asked, table, probes.max())
+            met += sum(np.isin(filed, row[:most]).sum() for row, most in zip(probed, probes))
+            hits += sum(own in row[:most] for own, row, most in zip(filed, probed, probes))
         compared.append(met / 100)
         assert hits >= 500
     assert compared[1] < 7 * compared[0] and compared[1] < 0.3 * 20_000
 
 
+def test_recall_does_not_depend_on_how_many_others_there_are(spark):
+    """Neighbours that are far apart are still found in a table full of vectors elsewhere."""
+    random = np.random.default_rng(2)
+    crowd = random.normal(size=64) + random.normal(scale=0.1, size=(20_000, 64))
+    rows = list(enumerate(random.normal(size=(2_000, 64)).tolist()))
+    others = [(50 * i + 1 + 100_000, v) for i, v in enumerate(crowd.tolist())]
+    want, found = brute_force(rows + others), search(spark, rows + others)
+    hits = sum(len({i for _, i in want[q]} & {i for _, i in found[q]}) for q in want)
+    assert len(want) == 40 and hits >= 0.9 * 5 * len(want)
+
+
 def test_few_and_odd_vectors_are_found_exactly(spark):
     nan, inf = float("nan"), float("inf")
     rows = [
