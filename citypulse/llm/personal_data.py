@@ -3,11 +3,11 @@
 Strict patterns with checks (Luhn, number ranges) give the certain spans.  A
 generator with high recall proposes further spans, which may overlap those: any
 grouped number and e-mail addresses spelled out.  Boosted trees judge these by
-their format and by the words before them.  The trees learn on a bounded sample.
+their format and by the words before them.  The trees learn from all texts.
 Their right examples are strict matches rewritten so that no strict pattern sees
 them: telephone numbers without '+' and addresses spelled out; the wrong ones are
 the proposals apart from strict matches.  The score from which a proposal counts is
-set on a part of the sample that they didn't see.
+set on a part of the examples that they didn't see.
 
 All of it runs as DataFrame functions.
 """
@@ -39,7 +39,6 @@ PROPOSALS = (
 LIKELY = "likely"  # kind of the spans that the trees add
 BLOCK = 256  # matches handled together
 CONTEXT = 24  # characters before a proposal that the trees look at
-SAMPLE_ROWS = 4000  # texts that the trees learn from
 LEAST_EXAMPLES = 50
 PRECISION = 0.9  # share of proposals above the score that must be right
 
@@ -198,38 +197,43 @@ def _tree_value(node, features: list[Column]) -> Column:
     return F.when(features[split.featureIndex()] <= split.threshold(), left).otherwise(right)
 
 
-def learn_proposals(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS):
-    """Fit the trees on the proposals of about ``sample_rows`` texts.
+def learn_proposals(docs: DataFrame, text_col: str = "text"):
+    """Fit the trees on the proposals of all texts.
 
-    Returns a function from a proposal's features to whether it counts, or None
-    where the sample holds too few examples of either kind or no score is precise
-    enough.
+    Examples of equal features are learned as one with their number as its weight, so
+    the trees' input stays small.  Returns a function from a proposal's features to
+    whether it counts, or None where there are too few examples of either kind or no
+    score is precise enough.
     """
-    share = min(1.0, sample_rows / max(1, docs.count()))
-    texts = _with_matches(docs.select(F.col(text_col).alias("text")).where("text is not null").sample(share, seed=7), "text")
+    texts = _with_matches(docs.select(F.col(text_col).alias("text")).where("text is not null"), "text")
     disguised = [F.flatten(F.transform(_kept(kind), partial(_disguised, kind))) for kind in ("email", "phone")]
-    right = texts.select(F.explode(F.concat(*disguised)).alias("span"), F.lit(1.0).alias("label"))
     apart = _apart(F.col("__proposed"), F.col("__certain"))
-    proposed = right.union(texts.select(F.explode(apart), F.lit(0.0)))
+    labelled = [
+        F.transform(spans, lambda span: F.struct(span.alias("span"), F.lit(label).alias("label")))
+        for spans, label in ((F.concat(*disguised), 1.0), (apart, 0.0))
+    ]
+    proposed = texts.select(F.inline(F.concat(*labelled)))
     features = _features(F.col("span"))
-    examples = materialize(proposed.select(
-        "label", (F.abs(F.xxhash64("span")) % 4 == 0).alias("held_out"), *(c.alias(n) for n, c in features.items())
-    ))
-    sizes = {row["label"]: row["count"] for row in examples.where("not held_out").groupBy("label").count().collect()}
+    examples = proposed.select("label", (F.abs(F.xxhash64("span")) % 4 == 0).alias("held_out"), *(c.alias(n) for n, c in features.items()))
+    examples = materialize(examples.groupBy(*examples.columns).agg(F.count("*").cast("double").alias("weight")))
+    sizes = {row["label"]: int(row["n"]) for row in examples.where("not held_out").groupBy("label").agg(F.sum("weight").alias("n")).collect()}
     if min(sizes.get(0.0, 0), sizes.get(1.0, 0)) < LEAST_EXAMPLES:
-        warnings.warn(f"only certain personal data is found: the sample has too few examples to learn from ({sizes})", stacklevel=2)
+        warnings.warn(f"only certain personal data is found: the texts hold too few examples to learn from ({sizes})", stacklevel=2)
         return None
     rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     # Some proposals taken as wrong are personal data; leaves of several examples don't learn these by heart.
-    model = GBTClassifier(maxIter=8, maxDepth=3, minInstancesPerNode=LEAST_EXAMPLES // 5, seed=7).fit(rows.where("not held_out").select("label", "features"))
+    least_share = LEAST_EXAMPLES / 5 / sum(sizes.values())
+    model = GBTClassifier(maxIter=8, maxDepth=3, minWeightFractionPerNode=least_share, weightCol="weight", seed=7).fit(
+        rows.where("not held_out").select("label", "features", "weight")
+    )
 
     def score(values: dict[str, Column]) -> Column:
         columns = list(values.values())
         trees = [_tree_value(t._call_java("rootNode"), columns) * w for t, w in zip(model.trees, model.treeWeights)]
         return 1 / (1 + F.exp(-2 * sum(trees[1:], trees[0])))
 
-    judged = examples.where("held_out").select("label", F.floor(score({n: F.col(n) for n in features}) * 20).alias("step"))
-    counts = judged.groupBy("step").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("step")).collect()
+    judged = examples.where("held_out").select("label", "weight", F.floor(score({n: F.col(n) for n in features}) * 20).alias("step"))
+    counts = judged.groupBy("step").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).orderBy(F.desc("step")).collect()
     good = seen = 0
     least = None
     for row in counts:  # at most 21 steps
@@ -239,14 +243,14 @@ def learn_proposals(docs: DataFrame, text_col: str = "text", sample_rows: int =
     return None if least is None else lambda values: score(values) >= least
 
 
-def personal_spans(docs: DataFrame, text_col: str = "text", output_col: str = "found", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def personal_spans(docs: DataFrame, text_col: str = "text", output_col: str = "found") -> DataFrame:
     """Add ``output_col``: personal data in each text as ``(start, order, end, kind)``, sorted, in code points.
 
     Certain spans have the kinds in ``KINDS`` and may overlap; ``likely`` spans
     are proposals apart from them that the trees accept.  NULL and empty texts
     give an empty array; all other columns stay as they are.
     """
-    counts = learn_proposals(docs, text_col, sample_rows)
+    counts = learn_proposals(docs, text_col)
     found = _with_matches(docs, text_col)
     spans = F.col("__certain")
     if counts:

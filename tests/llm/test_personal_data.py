@@ -77,5 +77,15 @@ def test_trees_tell_telephone_numbers_from_others(spark):
     assert all(kinds == ["phone"] for text, kinds in found.items() if "+49" in text)
 
 
+def test_trees_learn_from_all_texts(spark):
+    """Few examples among many other texts are enough."""
+    made = [(f"please call tel +49 30 {1000000 + 7919 * i} today",) for i in range(60)]
+    made += [(f"see version 2{1000000 + 7919 * i} of page",) for i in range(110)]
+    asked = [("please call tel 030 555 1234 today",), ("see version 21234567 of page",)]
+    rows = personal_spans(spark.createDataFrame(made + [("plain words",)] * 12_000 + asked, "text string")).collect()
+    found = {r["text"]: [s["kind"] for s in r["found"]] for r in rows}
+    assert found[asked[0][0]] == [LIKELY] and found[asked[1][0]] == []
+
+
 def test_empty_table(spark):
     assert personal_spans(spark.createDataFrame([], "text string")).collect() == []
