@@ -119,11 +119,11 @@ def predict_language(text: Column, profiles: LanguageProfiles) -> Column:
     return of(text)
 
 
-def least_known_score(docs: DataFrame, profiles: LanguageProfiles, text_col: str = "text", lang_col: str = "lang", sample_rows: int = 20_000) -> float:
+def least_known_score(docs: DataFrame, profiles: LanguageProfiles, text_col: str = "text", lang_col: str = "lang") -> float:
     """The score below which a text is taken to be in none of the learned languages.
 
-    About ``sample_rows`` labelled texts are judged twice: by their own language, and as if
-    it had never been learned.  The result lies halfway between what 999 of 1,000 reach with
+    All labelled texts are judged twice: by their own language, and as if it had never
+    been learned.  The result lies halfway between what 999 of 1,000 reach with
     their language and what 95 of 100 stay below without it; 0 if there are none to judge.
     """
 
@@ -137,7 +137,6 @@ def least_known_score(docs: DataFrame, profiles: LanguageProfiles, text_col: str
         return pa.array(rows, pa.struct([("own", pa.float64()), ("other", pa.float64())]))
 
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
-    share = min(1.0, sample_rows / max(1, labelled.count()))
-    judged = labelled.sample(share, seed=5).select(of("text", "lang").alias("near"))
+    judged = labelled.select(of("text", "lang").alias("near"))
     own, other = judged.agg(F.percentile_approx("near.own", 0.001, 100_000), F.percentile_approx("near.other", 0.95, 100_000)).first()
     return 0.0 if own is None else min(own, (own + other) / 2)

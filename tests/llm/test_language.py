@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from citypulse.llm.language import UNKNOWN, learn_profiles, ngrams, predict_language
+from citypulse.llm.language import UNKNOWN, learn_profiles, least_known_score, ngrams, predict_language
 
 
 def test_held_out_accuracy(spark, tables):
@@ -26,6 +26,16 @@ def test_odd_texts(spark):
     assert all(0 <= r["j"]["score"] <= 1 for r in rows)
 
 
+def test_least_score_comes_from_all_labelled_texts(spark):
+    random, words = np.random.default_rng(3), {"en": "the cat and dog with some other things".split(), "de": "der Hund und die Katze mit anderen Dingen".split()}
+    rows = [(" ".join(random.choice(words[lang], 4)), lang) for lang in words for _ in range(12_500)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    profiles = learn_profiles(docs)
+    near = np.array([profiles.closeness(text)[:: 1 if lang == "de" else -1] for text, lang in rows])  # the own language first
+    own, other = np.sort(near[:, 0])[24], np.sort(near[:, 1])[23_749]
+    assert least_known_score(docs, profiles) == min(own, (own + other) / 2)
+
+
 def test_nothing_learned(spark):
     profiles = learn_profiles(spark.createDataFrame([], "text string, lang string"))
     row = spark.createDataFrame([("words",)], "text string").select(predict_language(F.col("text"), profiles).alias("j")).first()
