@@ -6,6 +6,7 @@ Long results are reported by digest, so that two runs can be compared row by row
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from citypulse.llm.personal_data import KINDS as PERSONAL_KINDS
 from citypulse.llm.personal_data import personal_spans
 from citypulse.llm.secret_scan import secret_spans
 from citypulse.llm.token_files import read_token_files, write_token_files
+from citypulse.llm.token_merging import encode_together
 from citypulse.llm.tokens import decode, encode, read_definition, vocabulary_size
 from citypulse.llm.url_filter import filter_urls
 from citypulse.llm.web_archive import read_archives, write_archives
@@ -141,7 +143,8 @@ def repaired_conversations(rows: DataFrame) -> DataFrame:
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids to binary files, read them back, and report each document's place, length and checksum."""
     definition = read_definition(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
-    tokens = F.concat(encode(F.col("text"), definition), F.array(F.lit(END_OF_DOCUMENT)))
+    encode_texts = partial(encode_together, definition=definition, end=END_OF_DOCUMENT)
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    files = write_token_files(documents, new_output_dir(spark, "token-files"), tokens, vocabulary_size(definition))
+    folder = new_output_dir(spark, "token-files")
+    files = write_token_files(documents, folder, F.col("text"), vocabulary_size(definition), encode=encode_texts)
     return read_token_files(files, tokens=False).drop("tokens").withColumnRenamed("id", "doc_id")

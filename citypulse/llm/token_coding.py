@@ -1,237 +1,160 @@
 """Lossless coding of token ids, which mixes predictions from the ids before each one.
 
-Ids are coded in blocks that don't depend on each other.  Within a block they are
-numbered as they appear, and three orders predict the next number:
+Ids are coded in blocks, and three orders predict the next id of a block:
 
 * order 2: what followed the last two ids the last time;
 * order 1: what followed the last id the last time;
-* order 0: how often each id has come so far, or a new id, whose value is then coded
-  by a fixed rule that gives small ids more room.
+* order 0: how often each id comes where both others are wrong.
 
-Each order gets a share of the range coder's interval.  The shares follow from how often
-the orders were right in the same situation, that is, when their predictions had held
-as many times and agreed or not.  Many blocks are coded side by side, one id of each at
-a time, so that numpy handles them together.
+Each order gets a share of the coder's range.  The shares follow from how often the
+orders are right in the same situation, that is, when their predictions have held as many
+times and agree or not.  Blocks that are coded together share these numbers, which precede
+them.  They are coded side by side, one id of each at a time, so that numpy handles them
+together.
+
+The coder is an asymmetric numeral system: a block is one large number, from which ids
+are taken in order, and to which they are therefore added from the last to the first.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 
 BLOCK = 4096  # ids of a block at most
 LANES = 1024  # blocks coded side by side
-LEVELS = 4  # of the tree of counts, which has eight branches at each node
 SITUATIONS = 32
-SHARE_BITS = 12
-LEAST, MOST = 16, (1 << SHARE_BITS) - 128  # bounds of an order's share, so that every id stays possible
-ROW = np.complex128  # a node's eight 16-bit counts, which numpy moves fastest as one number of 16 bytes
-AFTER = np.tri(8, k=-1, dtype=np.uint16).T.copy().view(ROW).ravel()  # for each branch, one for those after it
-WORD = np.uint64(32)
-FULL = np.uint64(1 << 32)
-LOW_WORD = np.uint64((1 << 32) - 1)
-
-
-def room_for_ids(vocabulary: int) -> np.ndarray:
-    """Running sum of the room that each new id gets; the last entry is the total."""
-    return np.append(0, np.cumsum(1 + (1 << 19) // (np.arange(vocabulary, dtype=np.int64) + 512)))
+SHARE_BITS, ROOM_BITS, WORD = 12, 19, 32
+LEAST = 1 << SHARE_BITS + ROOM_BITS  # of a block's number while ids are taken from it
+SHARES, ROOM = 1 << SHARE_BITS, 1 << ROOM_BITS  # ROOM also bounds the vocabulary
 
 
 class Lanes:
-    """The state of blocks that are coded side by side: predictions and range."""
+    """What followed which ids so far, in blocks that are coded side by side."""
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.followed1 = np.zeros(lanes * BLOCK, np.int32)  # number << 2 | times it held, up to 3; 0 for none
+        self.base = np.arange(lanes) * BLOCK
+        self.followed1 = np.zeros(lanes * BLOCK, np.int32)  # id << 2 | times it held, up to 3
         self.followed2 = np.zeros(lanes * BLOCK, np.int32)
-        self.share1 = np.full(lanes * SITUATIONS, 1 << SHARE_BITS - 2, np.int32)
-        self.share2 = np.full(lanes * SITUATIONS, 1 << SHARE_BITS - 1, np.int32)
-        self.before = [np.zeros(lanes << 3 * level, ROW) for level in range(LEVELS)]  # counts of each node's earlier branches
-        self.count = np.zeros(lanes * BLOCK, np.uint16)
-        self.total = np.zeros(lanes, np.int64)  # of counts
-        self.distinct = np.zeros(lanes, np.int64)
-        self.last1 = np.zeros(lanes, np.int64)
-        self.last2 = np.zeros(lanes, np.int64)
-        self.low = np.zeros(lanes, np.uint64)
-        self.range = np.full(lanes, (1 << 64) - 1, np.uint64)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """What orders 2 and 1 predict, and where their shares end."""
-        base = self.lane * BLOCK
-        self.at2 = base + ((self.last2 * 1213 + self.last1 * 7) & BLOCK - 1)
-        self.at1 = base + self.last1
-        self.seen2, self.seen1 = self.followed2[self.at2], self.followed1[self.at1]
-        next2, next1 = self.seen2 >> 2, self.seen1 >> 2
-        self.situation = self.lane * SITUATIONS + (((self.seen2 & 3) << 2) + (self.seen1 & 3) + ((next2 == next1) << 4))
-        self.room2, self.room1 = self.share2[self.situation], self.share1[self.situation]
-        end2 = self.room2.astype(np.int64)
-        end1 = end2 + (((1 << SHARE_BITS) - end2) * self.room1 >> SHARE_BITS)
-        return np.where(self.seen2 > 0, next2, -1), np.where(self.seen1 > 0, next1, -1), end2, end1
-
-    def choose(self, order: np.ndarray, end2: np.ndarray, end1: np.ndarray) -> None:
-        """Narrow the range to the share of an order in each lane."""
-        start = np.where(order == 2, 0, np.where(order == 1, end2, end1))
-        end = np.where(order == 2, end2, np.where(order == 1, end1, 1 << SHARE_BITS))
-        self.narrow(slice(None), start, end - start, self.range >> np.uint64(SHARE_BITS))
-
-    def counted(self, lane: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often smaller numbers came at order 0, and this one."""
-        start = np.zeros(len(lane), np.int64)
-        for level, before in enumerate(self.before):
-            start += before.view(np.uint16)[(lane << 3 * level + 3) + (number >> 3 * (LEVELS - 1 - level))]
-        return start, self.count[lane * BLOCK + number]
-
-    def find(self, lane: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The number whose counts cover ``at``, with what ``counted`` returns for it."""
-        number, rest = np.zeros(len(lane), np.int64), at.astype(np.uint16)
-        for level, before in enumerate(self.before):
-            rows = before[(lane << 3 * level) + number].view(np.uint16)
-            reached = rows.reshape(-1, 8) <= rest[:, None]
-            branch = np.bitwise_count(reached.view(np.uint64).ravel()).astype(np.int64) - 1
-            rest -= rows[self.lane[: len(lane)] * 8 + branch]
-            number = (number << 3) + branch
-        return number, at - rest, self.count[lane * BLOCK + number]
-
-    def learn(self, number: np.ndarray, order: np.ndarray, lane: np.ndarray, lane_of_new: np.ndarray) -> None:
-        """Take note of the ids that came, and of the order in whose share each was coded; order 0 counts only its own."""
-        right2 = order == 2
-        self.share2[self.situation] = self.room2 + (np.where(right2, MOST, LEAST) - self.room2 >> 4)
-        self.share1[self.situation] = np.where(right2, self.room1, self.room1 + (np.where(order == 1, MOST, LEAST) - self.room1 >> 4))
-        fresh = ((number << 2) + 1).astype(np.int32)
-        for followed, at, seen in ((self.followed2, self.at2, self.seen2), (self.followed1, self.at1, self.seen1)):
-            followed[at] = np.where(seen >> 2 == number, np.minimum(seen + 1, fresh + 2), fresh)
-        self.last2, self.last1 = self.last1, number
-        coded = number[lane]
-        for level, before in enumerate(self.before):
-            path = coded >> 3 * (LEVELS - 1 - level)
-            node = (lane << 3 * level) + (path >> 3)
-            rows = before[node]
-            counts = rows.view(np.uint16)
-            counts += AFTER[path & 7].view(np.uint16)
-            before[node] = rows
-        self.count[lane * BLOCK + coded] += 1
-        self.total[lane] += 1
-        self.distinct[lane_of_new] += 1
-
-    def narrow(self, lane, start: np.ndarray, size: np.ndarray, width: np.ndarray) -> None:
-        """Narrow the range to ``size`` of its parts from ``start``; ``width`` is the size of a part."""
-        self.low[lane] += width * start.view(np.uint64)
-        self.range[lane] = width * size.view(np.uint64)
-
-    def spent(self, lane) -> np.ndarray:
-        """Those lanes whose range has become too small; it is cut so that all its values begin with the same word."""
-        lane = self.lane[lane][self.range[lane] < FULL]
-        low, size = self.low[lane], self.range[lane]
-        room = FULL - (low & LOW_WORD)
-        upper = (room < size) & (room < size - room)
-        self.low[lane] = np.where(upper, low + room, low)
-        self.range[lane] = np.where(upper, size - room, np.minimum(size, room))
-        return lane
-
-    def shift(self, lane: np.ndarray) -> None:
-        self.low[lane] <<= WORD
-        self.range[lane] <<= WORD
-
-
-def _numbered(block: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number a block's ids as they appear, and tell where each appears first."""
-    index = np.arange(len(block))
-    place[block[::-1]] = index[::-1]
-    first = place[block]
-    new = first == index
-    return (np.cumsum(new) - 1)[first], new
+        self.last1 = self.last2 = np.zeros(lanes, np.int32)
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What orders 2 and 1 predict, and each lane's situation."""
+        self.at2 = self.base + (self.last2 * 1213 + self.last1 * 7 & BLOCK - 1)
+        self.at1 = self.base + (self.last1 & BLOCK - 1)
+        self.seen2, self.seen1 = self.followed2.take(self.at2), self.followed1.take(self.at1)
+        self.next2, self.next1 = self.seen2 >> 2, self.seen1 >> 2
+        situation = ((self.seen2 & 3) << 2) + (self.seen1 & 3) + ((self.next2 == self.next1) << 4)
+        return self.next2, self.next1, situation
+
+    def learn(self, ids: np.ndarray) -> None:
+        """Take note of the ids that came."""
+        fresh = (ids << 2) + 1
+        self.followed2[self.at2] = np.where(self.next2 == ids, np.minimum(self.seen2 + 1, fresh + 2), fresh)
+        self.followed1[self.at1] = np.where(self.next1 == ids, np.minimum(self.seen1 + 1, fresh + 2), fresh)
+        self.last2, self.last1 = self.last1, ids
+
+
+def _parts(counts: np.ndarray, whole: int) -> np.ndarray:
+    """Deal out ``whole`` along the last axis in proportion to the counts; whatever has been counted gets 1 at least."""
+    some = counts > 0
+    spare = whole - some.sum(-1, keepdims=True)
+    return some + counts * spare // np.maximum(counts.sum(-1, keepdims=True), 1)
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes, -1) - sizes
 
 
 def encode_ids(ids: np.ndarray, vocabulary: int) -> list[tuple[int, bytes]]:
-    """Code ids below ``vocabulary`` in blocks of nearly equal length: (number of ids, bytes) of each.
+    """Code ids below ``vocabulary``: (number of ids, bytes) of each block, after the numbers that all blocks share.
 
-    A block that is one id shorter than others is filled up with its first id.
+    Blocks are of nearly equal length.  One that is an id shorter than others is filled up with its first id.
     """
+    if vocabulary > ROOM:
+        raise ValueError(f"a vocabulary may have {ROOM} ids at most")
     if not len(ids):
         return []
-    room, place = room_for_ids(vocabulary), np.empty(vocabulary, np.int64)
-    blocks = np.array_split(ids, -(-len(ids) // BLOCK))
-    values, numbers = np.empty((2, len(blocks[0]), len(blocks)), np.int32)
-    news = np.empty(values.shape, bool)
-    for lane, block in enumerate(blocks):
-        padded = block if len(block) == len(values) else np.append(block, block[0])
-        values[:, lane] = padded
-        numbers[:, lane], news[:, lane] = _numbered(padded, place)
-    words, ends = np.zeros((len(blocks), 2 * len(values) + 2), np.uint32), np.zeros(len(blocks), np.int64)
-    state = Lanes(len(blocks))
-
-    def write(lane: np.ndarray) -> None:
-        words[lane, ends[lane]] = state.low[lane] >> WORD
-        ends[lane] += 1
-        state.shift(lane)
-
-    for step in range(len(values)):
-        number, new = numbers[step].astype(np.int64), news[step]
-        next2, next1, end2, end1 = state.predict()
-        order = np.where(next2 == number, 2, next1 == number)
-        order[new] = 0
-        state.choose(order, end2, end1)
-        lane = np.flatnonzero(order == 0)
-        coded, fresh = number[lane], new[lane]
-        start, size = state.total[lane], state.distinct[lane] + 1
-        total = start + size
-        known = np.flatnonzero(~fresh)
-        start[known], size[known] = state.counted(lane[known], coded[known])
-        state.narrow(lane, start, size, state.range[lane] // total.view(np.uint64))
-        write(state.spent(slice(None)))
-        lane_of_new = lane[fresh]
-        value = values[step, lane_of_new]
-        state.narrow(lane_of_new, room[value], room[value + 1] - room[value], state.range[lane_of_new] // np.uint64(room[-1]))
-        write(state.spent(lane_of_new))
-        state.learn(number, order, lane, lane_of_new)
-    write(state.lane)
-    write(state.lane)
-    return [(len(block), words[lane, : ends[lane]].astype("<u4").tobytes()) for lane, block in enumerate(blocks)]
+    blocks = np.array_split(ids.astype(np.int32, copy=False), -(-len(ids) // BLOCK))
+    steps = len(blocks[0])
+    values = np.stack([b if len(b) == steps else np.append(b, b[0]) for b in blocks], 1)
+    state, cases = Lanes(len(blocks)), np.empty(values.shape, np.uint8)
+    for value, case in zip(values, cases):
+        next2, next1, situation = state.predict()
+        case[:] = situation * 3 + np.where(next2 == value, 2, next1 == value)
+        state.learn(value)
+    unforeseen = cases % 3 == 0
+    # One part stays free, so that a share is never the whole.
+    shares = _parts(np.bincount(cases.ravel(), minlength=SITUATIONS * 3).reshape(-1, 3), SHARES - 1)
+    room = _parts(np.bincount(values[unforeseen], minlength=vocabulary), ROOM)
+    share, share_start = shares.ravel().astype(np.uint64), _starts(shares).ravel().astype(np.uint64)
+    size, start = room.astype(np.uint64), _starts(room).astype(np.uint64)
+
+    number = np.full(len(blocks), LEAST, np.uint64)
+    words, ends = np.empty((len(blocks), steps + 2), "<u4"), np.full(len(blocks), steps + 2)
+    for step in range(steps - 1, -1, -1):
+        case, lane = cases[step], np.flatnonzero(unforeseen[step])
+        value = values[step].take(lane)
+        part, part0 = share.take(case), size.take(value)
+        most = part << np.uint64(WORD + ROOM_BITS)
+        most[lane] = part.take(lane) * part0 << np.uint64(WORD)
+        full = np.flatnonzero(number >= most)
+        long = number.take(full)
+        ends[full] -= 1
+        words[full, ends.take(full)] = long
+        number[full] = long >> np.uint64(WORD)
+        short = number.take(lane)
+        times = short // part0
+        number[lane] = (times << np.uint64(ROOM_BITS)) + (short - times * part0) + start.take(value)
+        times = number // part
+        number = (times << np.uint64(SHARE_BITS)) + (number - times * part) + share_start.take(case)
+    shared = zlib.compress(np.append(shares, room).astype("<u4").tobytes())
+    heads = number.astype("<u8")
+    return [(0, shared), *((len(b), heads[k].tobytes() + words[k, ends[k] :].tobytes()) for k, b in enumerate(blocks))]
 
 
 def decode_ids(blocks: list[tuple[int, bytes]], vocabulary: int) -> np.ndarray:
     """The ids of blocks that were coded together."""
     if not blocks:
         return np.empty(0, np.int32)
-    room, steps = room_for_ids(vocabulary), max(size for size, _ in blocks)
-    words = np.zeros((len(blocks), 2 * steps + 4), np.uint64)
+    (_, shared), *blocks = blocks
+    numbers = np.frombuffer(zlib.decompress(shared), "<u4").astype(np.int64)
+    shares, size = numbers[: SITUATIONS * 3].reshape(-1, 3), numbers[SITUATIONS * 3 :]
+    if len(size) != vocabulary or size.sum() > ROOM or (shares.sum(1) >= SHARES).any():
+        raise ValueError("the numbers that blocks share are damaged")
+    share, share_start, start = shares.ravel(), _starts(shares).ravel(), _starts(size)
+    # The case of each part of a situation's range, and the id of each part of order 0's.
+    case_at = np.zeros((SITUATIONS, SHARES), np.uint8)
+    for situation, row in enumerate(shares):
+        case_at[situation, : row.sum()] = np.repeat(np.arange(3) + situation * 3, row)
+    case_at, order_of = case_at.ravel(), np.arange(SITUATIONS * 3) % 3
+    id_at = np.zeros(ROOM, np.int32)
+    id_at[: size.sum()] = np.repeat(np.arange(vocabulary, dtype=np.int32), size)
+
+    steps, width = max(size for size, _ in blocks), max(len(data) for _, data in blocks) // 4 + 1
+    words = np.zeros((len(blocks), width), "<u4")
     for lane, (_, data) in enumerate(blocks):
         words[lane, : len(data) // 4] = np.frombuffer(data, "<u4")
-    values, numbers = np.zeros((len(blocks), steps), np.int32), np.empty((steps, len(blocks)), np.int64)
-    state = Lanes(len(blocks))
-    code, ends = words[:, 0] << WORD | words[:, 1], np.full(len(blocks), 2)
-
-    def read(lane: np.ndarray) -> None:
-        code[lane] = code[lane] << WORD | words[lane, ends[lane]]
-        ends[lane] += 1
-        state.shift(lane)
-
-    def part(lane, width: np.ndarray, parts: np.ndarray) -> np.ndarray:
-        return np.minimum(((code[lane] - state.low[lane]) // width).view(np.int64), parts - 1)
-
-    for step in range(steps):
-        next2, next1, end2, end1 = state.predict()
-        at = part(slice(None), state.range >> np.uint64(SHARE_BITS), 1 << SHARE_BITS)
-        order = np.where(at < end2, 2, at < end1)
-        number = np.where(order == 2, next2, next1).astype(np.int64)
-        state.choose(order, end2, end1)
+    number = words[:, 0] + (words[:, 1].astype(np.int64) << WORD)
+    words, at = words.ravel(), np.arange(len(blocks)) * width + 2
+    state, values = Lanes(len(blocks)), np.empty((steps, len(blocks)), np.int32)
+    for value in values:
+        next2, next1, situation = state.predict()
+        part = number & SHARES - 1
+        case = case_at.take((situation << SHARE_BITS) + part)
+        number = share.take(case) * (number >> SHARE_BITS) + part - share_start.take(case)
+        order = order_of.take(case)
+        value[:] = np.where(order == 2, next2, next1)
         lane = np.flatnonzero(order == 0)
-        start, size = state.total[lane], state.distinct[lane] + 1
-        total = start + size
-        width = state.range[lane] // total.view(np.uint64)
-        at = part(lane, width, total)
-        fresh = at >= start
-        known = np.flatnonzero(~fresh)
-        coded = size - 1
-        coded[known], start[known], size[known] = state.find(lane[known], at[known])
-        number[lane] = coded
-        state.narrow(lane, start, size, width)
-        read(state.spent(slice(None)))
-        lane_of_new = lane[fresh]
-        width = state.range[lane_of_new] // np.uint64(room[-1])
-        value = np.searchsorted(room, part(lane_of_new, width, room[-1]), "right") - 1
-        values[lane_of_new, coded[fresh]] = value
-        state.narrow(lane_of_new, room[value], room[value + 1] - room[value], width)
-        read(state.spent(lane_of_new))
-        numbers[step] = number
-        state.learn(number, order, lane, lane_of_new)
-    return np.concatenate([values[lane, numbers[:size, lane]] for lane, (size, _) in enumerate(blocks)])
+        long = number.take(lane)
+        part = long & ROOM - 1
+        unforeseen = id_at.take(part)
+        number[lane] = size.take(unforeseen) * (long >> ROOM_BITS) + part - start.take(unforeseen)
+        value[lane] = unforeseen
+        lane = np.flatnonzero(number < LEAST)
+        place = at.take(lane)
+        number[lane] = (number.take(lane) << WORD) + words.take(place, mode="clip")
+        at[lane] = place + 1
+        state.learn(value)
+    return np.concatenate([values[:size, lane] for lane, (size, _) in enumerate(blocks)])

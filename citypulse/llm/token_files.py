@@ -2,13 +2,14 @@
 
 A file holds, one after the other:
 
-* ``TOKENS01`` and the size of the vocabulary;
+* ``TOKENS02`` and the size of the vocabulary;
 * groups of coded blocks (see ``token_coding``), each with its numbers of ids and bytes
-  and the CRC-32 of its ids as little-endian unsigned 32-bit integers;
+  and the CRC-32 of its ids as little-endian unsigned 32-bit integers; the first block of a
+  group has no ids, but the numbers that its other blocks share;
 * an index of documents and their numbers of ids, as an Arrow stream;
 * the index's place, length and CRC-32.
 
-Every block can be checked by itself, and none depends on another.  Files lie in a
+Every block can be checked by itself, and no group depends on another.  Files lie in a
 folder that all executors reach: a local path, or any URI that pyarrow's file systems open.
 """
 
@@ -17,7 +18,7 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from citypulse.llm.graph import materialize
 from citypulse.llm.token_coding import BLOCK, LANES, decode_ids, encode_ids
 
-MAGIC = b"TOKENS01"
+MAGIC = b"TOKENS02"
 HEAD, GROUP, BLOCK_HEAD, TAIL = struct.Struct("<8sI"), struct.Struct("<I"), struct.Struct("<III"), struct.Struct("<QQI")
 GROUP_IDS = BLOCK * LANES
 FILE_IDS = 1 << 28  # a file is closed once it has more ids than this
@@ -129,17 +130,22 @@ def _read_group(stream: BinaryIO, vocabulary: int) -> np.ndarray:
     return ids
 
 
-def write_token_files(docs: DataFrame, folder: str, tokens: Column, vocabulary: int, id_col: str = "doc_id") -> DataFrame:
+def write_token_files(
+    docs: DataFrame, folder: str, tokens: Column, vocabulary: int, id_col: str = "doc_id",
+    encode: Callable[[pa.Array], Iterable[pa.ListArray]] | None = None,
+) -> DataFrame:
     """Write the ids in ``tokens``, an array of ints below ``vocabulary``, in ascending order of ``id_col``.
 
     Returns the files written: ``(path, part, documents, tokens)``, to be read in the
-    order of ``part``.  NULL arrays count as empty.  Documents without an id come first;
+    order of ``part``.  NULL arrays count as empty.  With ``encode``, ``tokens`` may be
+    anything from which that function makes arrays of ids, in one or more parts.  Documents without an id come first;
     those of one id follow each other in no set order.  Files of tasks that were lost
     and run again stay behind under their own names and aren't listed.
     """
     # The documents are sorted before ``tokens`` is worked out, so that this is done once.
     ordered = docs.repartitionByRange(id_col).sortWithinPartitions(id_col)
-    rows = ordered.select(F.col(id_col).cast("long").alias("id"), F.coalesce(tokens, F.array().cast("array<int>")).alias("tokens"))
+    values = tokens if encode else F.coalesce(tokens, F.array().cast("array<int>"))
+    rows = ordered.select(F.col(id_col).cast("long").alias("id"), values.alias("tokens"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder)
@@ -148,8 +154,10 @@ def write_token_files(docs: DataFrame, folder: str, tokens: Column, vocabulary:
 
         def documents() -> Iterator[tuple[int | None, np.ndarray]]:
             for batch in batches:
-                ids, ends = batch.column(1).values.to_numpy(), batch.column(1).offsets.to_numpy()
-                yield from ((number, ids[a:b]) for number, a, b in zip(batch.column(0).to_pylist(), ends, ends[1:]))
+                numbers = iter(batch.column(0).to_pylist())
+                for lists in encode(batch.column(1)) if encode else [batch.column(1)]:
+                    ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+                    yield from ((next(numbers), ids[a:b]) for a, b in zip(ends, ends[1:]))
 
         waiting = documents()
         document = next(waiting, None)

@@ -191,11 +191,15 @@ class WordTokenizer(dict):
             if part in self.special:
                 packed.append(array("i", [self.special[part]]).tobytes())
                 continue
-            # Lower-case letter by letter: no special form for a sigma at a word's end.
-            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            packed += map(self.__getitem__, plain.replace("\n", " ").split(" "))
+            packed += map(self.__getitem__, self.chunks(part))
         return b"".join(packed)
 
+    def chunks(self, text: str) -> list[str]:
+        """Normalized text between blanks."""
+        # Lower-case letter by letter: no special form for a sigma at a word's end.
+        plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return plain.replace("\n", " ").split(" ")
+
     def decode(self, tokens: pa.ListArray) -> pa.Array:
         """The labels of each path's arcs, separated by blanks."""
         labels = pa.ListArray.from_arrays(tokens.offsets, self.labels.take(tokens.values))

@@ -27,6 +27,17 @@ def test_predictable_ids_take_little_room():
     assert sum(len(data) for _, data in encode_ids(ids, 60_000)) < len(ids) // 16
 
 
+def test_blocks_share_what_they_know_of_ids():
+    """Ids that come in no foreseeable order, but some far more often than others, take little more than their entropy."""
+    rng = np.random.default_rng(0)
+    ids = np.minimum(rng.geometric(0.02, 16 * BLOCK), 999).astype(np.int32) * 7
+    counts = np.bincount(ids)
+    entropy = -(counts[counts > 0] * np.log2(counts[counts > 0] / len(ids))).sum()
+    blocks = encode_ids(ids, 7_000)
+    assert sum(len(data) for _, data in blocks) * 8 < 1.05 * entropy
+    assert np.array_equal(decode_ids(blocks, 7_000), ids)
+
+
 def written(documents, vocabulary=100):
     out = io.BytesIO()
     writer = TokenFileWriter(out, vocabulary)
