@@ -2,14 +2,14 @@
 
 A file holds, one after the other:
 
-* ``TOKENS02`` and the size of the vocabulary;
+* ``TOKENS03`` and the size of the vocabulary;
 * groups of coded blocks (see ``token_coding``), each with its numbers of ids and bytes
   and the CRC-32 of its ids as little-endian unsigned 32-bit integers; the first block of a
-  group has no ids, but the numbers that its other blocks share;
+  group has no ids, but the numbers that are needed to read the other;
 * an index of documents and their numbers of ids, as an Arrow stream;
 * the index's place, length and CRC-32.
 
-Every block can be checked by itself, and no group depends on another.  Files lie in a
+Every group can be checked by itself, and none depends on another.  Files lie in a
 folder that all executors reach: a local path, or any URI that pyarrow's file systems open.
 """
 
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from citypulse.llm.graph import materialize
 from citypulse.llm.token_coding import BLOCK, LANES, decode_ids, encode_ids
 
-MAGIC = b"TOKENS02"
+MAGIC = b"TOKENS03"
 HEAD, GROUP, BLOCK_HEAD, TAIL = struct.Struct("<8sI"), struct.Struct("<I"), struct.Struct("<III"), struct.Struct("<QQI")
 GROUP_IDS = BLOCK * LANES
 FILE_IDS = 1 << 28  # a file is closed once it has more ids than this

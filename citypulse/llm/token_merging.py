@@ -30,6 +30,10 @@ def _lists(packed: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
 
+def _join(strings: pa.StringArray) -> str:
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), " ")[0].as_py()
+
+
 class MergeTokenizer(WordTokenizer):
     """Encodes whole arrays of text."""
 
@@ -50,6 +54,9 @@ class MergeTokenizer(WordTokenizer):
         self.inner = np.array([ids[c] for c in self._bytes], np.int32)
         self.last = np.array([ids[c + self.word_end] for c in self._bytes], np.int32)
         self._words = regex.compile(self._split.pattern + "| ")
+        self._rare = f"[\\x{{{RARE:x}}}-\\x{{10ffff}}]"
+        letters = "".join(filter(str.isalpha, map(chr, range(RARE))))
+        self.letters_stay = self._split.findall(letters) == [letters]
 
     @staticmethod
     def slot(pairs: np.ndarray) -> np.ndarray:
@@ -110,22 +117,27 @@ class MergeTokenizer(WordTokenizer):
         """Token ids of each text."""
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         found = split.flatten().dictionary_encode()
-        different = pc.binary_join(pa.ListArray.from_arrays([0, len(found.dictionary)], found.dictionary), " ")[0].as_py()
+        different = _join(found.dictionary)
         if not len(texts) or self._specials and self._specials.search(different):  # these may hold blanks
             return _lists([self.encode(text) for text in texts.to_pylist()])
-        chunks = self.chunks(different)
-        odd = [i for i, c in enumerate(chunks) if len(c) > LONG or not c.isascii() and max(c) >= chr(RARE)]
-        others = _lists([self[chunks[i]] for i in odd])
-        for i in odd:
-            chunks[i] = ""
-        words = pa.array(self._words.findall(" ".join(chunks)), pa.string()).dictionary_encode()
+        pieces = self.chunks(different)
+        chunks = pa.array(pieces, pa.string())
+        odd = pc.or_(pc.greater(pc.utf8_length(chunks), LONG), pc.match_substring_regex(chunks, self._rare))
+        # Letters alone are a word; only other chunks have to be split.
+        whole = pc.and_not(pc.and_(pc.utf8_is_alpha(chunks), self.letters_stay), odd)
+        mixed = pc.invert(pc.or_(odd, whole))
+        odd_at, whole_at, mixed_at = (np.flatnonzero(a.to_numpy(zero_copy_only=False)) for a in (odd, whole, mixed))
+        parts = self._words.findall(_join(chunks.filter(mixed)))
+        words = pa.concat_arrays([pa.array(parts, pa.string()), chunks.filter(whole)]).dictionary_encode()
         merged = [self.merge(words.dictionary.slice(start, WORDS)) for start in range(0, len(words.dictionary), WORDS)]
         ids = pa.concat_arrays([*merged, _lists([])]).take(words.indices)
         blanks = np.flatnonzero(pc.equal(words.indices, words.dictionary.index(" ")).to_numpy(zero_copy_only=False))
-        ends = ids.offsets.take(pa.array(np.concatenate([[0], blanks, [len(words)]])))
-        place = np.arange(len(chunks))
-        place[odd] = len(chunks) + np.arange(len(odd))
-        ids = pa.concat_arrays([pa.ListArray.from_arrays(ends, ids.values), others]).take(pa.array(place[found.indices]))
+        ends = np.append(0, np.append(blanks, len(parts))[: len(mixed_at)])
+        split_up = pa.ListArray.from_arrays(ids.offsets.take(pa.array(ends)), ids.values)
+        others = _lists([self[pieces[i]] for i in odd_at])
+        place = np.empty(len(pieces), np.int64)
+        place[np.concatenate([mixed_at, whole_at, odd_at])] = np.arange(len(pieces))
+        ids = pa.concat_arrays([split_up, ids.slice(len(parts)), others]).take(pa.array(place[found.indices]))
         return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
 

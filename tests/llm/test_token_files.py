@@ -38,6 +38,14 @@ def test_blocks_share_what_they_know_of_ids():
     assert np.array_equal(decode_ids(blocks, 7_000), ids)
 
 
+def test_what_follows_an_id_is_known_everywhere():
+    """Ids that follow each other in one order are foreseen, even if each of them comes only once in a stretch."""
+    ids = np.resize(np.random.default_rng(0).permutation(3000).astype(np.int32), 1 << 18)
+    blocks = encode_ids(ids, 3000)
+    assert sum(len(data) for _, data in blocks) * 8 < len(ids)
+    assert np.array_equal(decode_ids(blocks, 3000), ids)
+
+
 def written(documents, vocabulary=100):
     out = io.BytesIO()
     writer = TokenFileWriter(out, vocabulary)

@@ -37,6 +37,24 @@ def test_same_ids_as_the_library(tokenizer):
     assert tokenizer.encode_all(pa.array([], pa.string())).to_pylist() == []
 
 
+def test_each_text_by_itself(tokenizer):
+    texts = [*TEXTS, "letters", "Éß Я", "漢字", "a-b", "x" * (LONG + 1)]
+    assert [tokenizer.encode_all(pa.array([text])).to_pylist() for text in texts] == [[ids] for ids in expected(texts)]
+
+
+def test_letters_alone_are_not_split(tokenizer, monkeypatch):
+    class Words:
+        seen = []
+
+        def findall(self, text, found=tokenizer._words.findall):
+            self.seen.append(text)
+            return found(text)
+
+    monkeypatch.setattr(tokenizer, "_words", Words())
+    tokenizer.encode_all(pa.array(["the cat, the dog"]))
+    assert Words.seen == ["cat,"]
+
+
 def test_special_tokens(tokenizer):
     texts = ["one<|endoftext|>two", "<|startoftext|> <|endoftext|", "plain"]
     assert tokenizer.encode_all(pa.array(texts)).to_pylist() == expected(texts)
