@@ -45,7 +45,8 @@ def counter_deltas(
     ``spans`` (closed date ranges) limits the output to readings in buckets that
     overlap one of them.  Whole buckets are kept and predecessors still come
     from the whole history, so every returned increment is exact, while only
-    the kept buckets' readings are shuffled and sorted for the window.
+    the kept buckets' readings are shuffled and sorted for the window.  Buckets
+    then last a day or longer.
 
     ``since`` names an added column with the previous reading's ``order`` value.
     """
@@ -63,9 +64,9 @@ def counter_deltas(
     for k in keys:
         present = present & F.col(k).isNotNull()
     history = readings.where(present).withColumn(b, F.date_trunc(bucket, F.col(order)))
-    r = history
-    if spans:
-        r = history.where(_any([_bucket_overlaps(b, bucket, a, z) for a, z in spans]))
+    # A filter beside the scan works out the bucket anew at each mention, so it is named once.
+    in_spans = F.array_contains(_bucket_starts(bucket, spans), F.col(b)) if spans else F.lit(True)
+    r = history.where(in_spans)
     w = Window.partitionBy(*keys, b).orderBy(order, value)
     r = r.withColumns({"_prev": F.lag(value).over(w)} | ({"_before": F.lag(order).over(w)} if since else {}))
 
@@ -79,8 +80,7 @@ def counter_deltas(
     # One row per device and bucket, so the window per device is small.
     wb = Window.partitionBy(*keys).orderBy(b)
     edges = ends.select(*keys, b, F.lag(last).over(wb).alias("_edge"), F.lag("_last").over(wb).alias("_edge_time"))
-    if spans:
-        edges = edges.where(_any([_bucket_overlaps(b, bucket, a, z) for a, z in spans]))
+    edges = edges.where(in_spans)
     # Device keys and buckets are never NULL here, so a plain equi-join on the
     # window's own partitioning keys lets the readings keep their partitioning.
     joined = r.join(edges, [*keys, b], "left")
@@ -91,10 +91,13 @@ def counter_deltas(
     )
 
 
-def _bucket_overlaps(b: str, unit: str, start: _dt.date, end: _dt.date):
-    first = F.date_trunc(unit, F.lit(start).cast("timestamp"))
-    last = F.date_trunc(unit, F.lit(end).cast("timestamp"))
-    return F.col(b).between(first, last)
+def _bucket_starts(unit: str, spans: Sequence[tuple[_dt.date, _dt.date]]):
+    """Starts of all buckets that overlap a span, as a constant array."""
+    def first_day(d: _dt.date):
+        return F.to_date(F.date_trunc(unit, F.lit(d)))
+
+    step = F.expr("interval 3 months" if unit == "quarter" else f"interval 1 {unit}")
+    return F.concat(*[F.sequence(first_day(a), first_day(z), step) for a, z in spans]).cast("array<timestamp>")
 
 
 def _any(conds):

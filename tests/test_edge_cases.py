@@ -151,6 +151,25 @@ def test_span_limited_deltas_equal_whole_history_ones(spark, tables, bucket):
     assert outside.count() == 0
 
 
+@pytest.mark.parametrize("bucket", ["day", "week", "month", "quarter", "year"])
+def test_spans_keep_whole_buckets_of_odd_readings(spark, bucket):
+    from citypulse.plans.series import timed_readings
+
+    odd = [
+        (None, "03/02/2020", "00:00:00", 5), ("A3", "02/30/2020", "00:00:00", 5), ("A3", "03/02/2020", "24:00:00", 5),
+        ("A3", None, None, 5), ("A3", "03/02/2020", "08:00:00", None),
+        ("A3", "03/02/2020", "12:00:00", 9), ("A3", "03/02/2020", "12:00:00", 9),
+    ]
+    columns = "ca string, unit string, scp string, date string, time string, entries bigint"
+    rows = spark.createDataFrame([(ca, "R", "S", *rest) for ca, *rest in odd], columns)
+    r = timed_readings(readings(spark).select(rows.columns).unionByName(rows))
+    limited = counter_deltas(r, bucket=bucket, spans=[(D(2019, 12, 31), D(2020, 1, 1)), (D(2020, 3, 2), D(2020, 3, 2))])
+    starts = [F.date_trunc(bucket, F.lit(d)) for d in (D(2019, 12, 31), D(2020, 1, 1), D(2020, 3, 2))]
+    want = counter_deltas(r, bucket=bucket).where(F.date_trunc(bucket, "reading_time").isin(starts))
+    key = lambda row: tuple(str(x) for x in row)
+    assert sorted(map(tuple, limited.collect()), key=key) == sorted(map(tuple, want.collect()), key=key) != []
+
+
 def test_plausible_drops_bounds(spark):
     df = spark.createDataFrame([(x,) for x in [None, -5, 0, 1, 5999, 6000, 7000]], "delta bigint")
     assert [r[0] for r in plausible(df).collect()] == [1, 5999]

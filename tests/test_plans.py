@@ -6,6 +6,7 @@ import io
 import pytest
 
 from citypulse.plans import analysis, audits, breakdowns, estimates, records, reports, series
+from citypulse.sources.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -80,3 +81,12 @@ def test_only_the_period_months_of_raw_readings_are_shuffled(spark, tables):
                 raw_shuffles.append(below)
     assert len(raw_shuffles) == 1
     assert any("Filter" in b and "date_trunc(month" in b for b in raw_shuffles[0])
+
+
+def test_the_month_filter_works_out_each_reading_once(spark, tables):
+    """Spark repeats the parsing of the date text for every mention of the month in a filter beside the scan."""
+    readings = read_table(spark, tables, "turnstile_readings")
+    text = formatted(series.ridership_daily(readings, [series.LONG_BASELINE, series.LONG_CURRENT]))
+    filters = [line for line in text.splitlines() if line.startswith("Condition") and "gettimestamp(date#" in line]
+    assert len(filters) == 2
+    assert max(line.count("date_trunc(month") for line in filters) == 1
