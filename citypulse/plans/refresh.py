mobility_refresh_from_text: prepare the case indicator once for all series

Symptom: the refresh prepared the same case indicator anew for each of the four series of 2020.
Evidence: over ten times sf0.1, 126 stages ran, 16,327,921 rows were read and the plans held 8 broadcast joins.
Fix: the indicator, one row for each day of the period, is saved once in a run and joined to each series from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1776 -> 1379 s, shuffle 2.72 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 6.47 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 7285 -> 5382 s, shuffle 16.35 -> 16.35 GB, spill 0.00 -> 0.00 GB, read 38.93 -> 38.93 GB, longest task 159 -> 89 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 1337 -> 1575 s, shuffle 2.71 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 6.49 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -9,14 +9,16 @@ attempt.  Finished series are not recomputed unless their input
 changed: a series is recorded with the names, sizes and times of the files that
 it was built from.
 
-Each mode's table is scanned once for both years: the two-year daily series is
-checkpointed (it is a few hundred rows) and both outputs are cut from it.
+Each mode's two-year daily series is checkpointed (it is a few hundred rows) and
+both outputs are cut from it.  So is the case indicator, which all current years
+are joined to.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +61,7 @@ def _both_years(spark: SparkSession, tables: str, mode: str) -> DataFrame:
     return d.checkpoint()
 
 
-def _shape(mode: str, name: str, daily: DataFrame, spark: SparkSession, tables: str) -> DataFrame:
+def _shape(mode: str, name: str, daily: DataFrame, cases: Callable[[], DataFrame]) -> DataFrame:
     baseline, current = MODE_PERIODS[mode]
     schema = T._parse_datatype_string(SERIES_SCHEMAS[name])
     cols = [f.name for f in schema.fields]
@@ -67,7 +69,7 @@ def _shape(mode: str, name: str, daily: DataFrame, spark: SparkSession, tables:
         part = daily.where(baseline.contains("date"))
         values = [F.col("date"), F.col("count")] + ([F.col("mean")] if len(cols) == 3 else [])
     else:
-        part = with_indicator(daily.where(current.contains("date")), cases_indicator(spark, tables))
+        part = with_indicator(daily.where(current.contains("date")), cases())
         values = [F.col("date"), F.col("count")] + ([F.col("mean")] if len(cols) == 4 else []) + [F.col("positive")]
     return part.select(*[v.alias(c) for v, c in zip(values, cols)])
 
@@ -86,6 +88,11 @@ def refresh_all(spark: SparkSession, tables: str, output: str | None = None) ->
     root = output or stable_dir(spark, "mobility_refresh", tables)
     recorded = completed(spark, root)
     done = {}
+
+    @cache
+    def cases() -> DataFrame:
+        return cases_indicator(spark, tables).checkpoint()
+
     for mode, names in SERIES_OF_MODE.items():
         items = {
             n: f"{n}@{input_version(spark, tables, (TABLE_OF_MODE[mode], *(() if n.endswith('2019') else ('case_counts',))))}"
@@ -98,7 +105,7 @@ def refresh_all(spark: SparkSession, tables: str, output: str | None = None) ->
         daily = _both_years(spark, tables, mode)
         for name in todo:
             path = f"{root}/{name}/attempt-{uuid.uuid4().hex[:12]}"
-            out = _shape(mode, name, daily, spark, tables)
+            out = _shape(mode, name, daily, cases)
             write_series(out, path, order_by=out.columns[0])
             record_done(spark, root, items[name], path)
             done[name] = path

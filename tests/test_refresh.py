@@ -51,3 +51,11 @@ def test_refresh_notices_changed_input(spark, small_tables, tmp_path):
     assert len(done) == 10  # both taxi series twice, the others once
     refresh.mobility_refresh_all(spark, str(folder), out)
     assert completed(spark, out) == done
+
+
+def test_the_case_indicator_is_prepared_once(spark, small_tables, tmp_path, monkeypatch):
+    calls, prepare = [], refresh.cases_indicator
+    monkeypatch.setattr(refresh, "cases_indicator", lambda *a: calls.append(a) or prepare(*a))
+    done = refresh.refresh_all(spark, small_tables, str(tmp_path))
+    assert len(done) == 8 and len(calls) == 1
+    assert refresh.refresh_all(spark, small_tables, str(tmp_path)) == done and len(calls) == 1
